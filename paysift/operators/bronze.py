@@ -27,13 +27,16 @@ def parse_with_rescue(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS)
     Input columns: ``source_file, line_no, line, landed_at``. Nothing is typed
     and nothing is dropped, so a new or odd field can never stop ingestion.
     """
+    # The map is produced by a one-element generator so that it is computed
+    # once per line: filters on derived columns are not pushed below a
+    # generator, and would otherwise re-parse the line for every reference.
     parsed = lines.select(
         "source_file",
         "line_no",
         F.col("line").alias("raw_line"),
-        parse_fields(F.col("line")).alias("_fields"),
+        F.explode(F.array(F.struct(parse_fields(F.col("line")).alias("m")))).alias("_parsed"),
         F.col("landed_at").alias("ingested_at"),
-    )
+    ).select("source_file", "line_no", "raw_line", F.col("_parsed.m").alias("_fields"), "ingested_at")
     return parsed.select(
         "source_file",
         "line_no",

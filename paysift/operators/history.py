@@ -36,11 +36,15 @@ HISTORY_COLUMNS = (
     "valid_to",
 )
 
-OP_RANK = F.create_map(F.lit("INSERT"), F.lit(0), F.lit("UPDATE"), F.lit(1), F.lit("DELETE"), F.lit(2))
+# Order of operations that share a sequence number.
+OP_ORDER = ("INSERT", "UPDATE", "DELETE")
 
 
 def op_rank(op: Column) -> Column:
-    return F.coalesce(OP_RANK[op], F.lit(1))
+    rank = F.lit(1)
+    for i, name in reversed(list(enumerate(OP_ORDER))):
+        rank = F.when(op == F.lit(name), F.lit(i)).otherwise(rank)
+    return rank
 
 
 def event_order(sequence_by: str = "seq", attributes: Sequence[str] = CUSTOMER_ATTRIBUTES) -> list[Column]:

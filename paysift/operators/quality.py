@@ -1,7 +1,7 @@
 """Quality rules of the Silver payments layer.
 
 Every rule is a column expression; a row is valid when its list of reasons is
-empty. The list is built with ``array_compact`` so it is never NULL.
+empty. The list is never NULL.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ RULES = (
 # Payment statuses the feed may send, exactly as written.
 VALID_STATUSES = ("SUCCESS", "FAILED", "PENDING")
 
-# A payment may be dated at most this long after its file landed.
-FUTURE_TOLERANCE = F.make_dt_interval(F.lit(1))
+# A payment may be dated at most this many days after its file landed.
+FUTURE_TOLERANCE_DAYS = 1
 
 
 def rule_columns(
@@ -60,7 +60,7 @@ def rule_columns(
         (MERCHANT_NULL, readable & merchant_id.isNull()),
         (AMOUNT_INVALID, readable & (amount.isNull() | (amount <= 0))),
         (EVENT_TS_INVALID, readable & event_ts.isNull()),
-        (EVENT_TS_FUTURE, readable & (event_ts > ingested_at + FUTURE_TOLERANCE)),
+        (EVENT_TS_FUTURE, readable & (event_ts > ingested_at + F.make_dt_interval(F.lit(FUTURE_TOLERANCE_DAYS)))),
         (STATUS_INVALID, readable & (status.isNull() | ~status.isin(*VALID_STATUSES))),
     ]
 
@@ -83,12 +83,20 @@ def tag_rejections(bronze: DataFrame) -> DataFrame:
         F.col("status"),
         F.col("ingested_at"),
     )
-    reasons = F.array_compact(F.array(*[F.when(failed, F.lit(code)) for code, failed in rules]))
     return df.withColumn("is_malformed", F.col("is_corrupt") | F.col("transaction_id").isNull()).withColumn(
-        "rejection_reasons", reasons
+        "rejection_reasons", reason_list(rules)
     )
 
 
+def reason_list(rules: list[tuple[str, Column]]) -> Column:
+    """Codes of the failed rules in rule order; an empty list, never NULL, when all pass.
+
+    Built with ``concat`` of one-element arrays rather than a lambda filter, so
+    it stays inside whole-stage code generation.
+    """
+    return F.concat(*[F.when(failed, F.array(F.lit(code))).otherwise(F.array().cast("array<string>")) for code, failed in rules])
+
+
 def is_valid() -> Column:
     return F.size("rejection_reasons") == 0
 

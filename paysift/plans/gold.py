@@ -155,10 +155,6 @@ def top_merchants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     return top_merchants(S.silver_transactions_df(spark, root))
 
 
-def late_payment_days_job(spark: SparkSession, root: str) -> DataFrame:
-    return late_payment_days(S.silver_transactions_df(spark, root))
-
-
 def point_in_time_customer(spark: SparkSession, root: str) -> DataFrame:
     """Each clean payment with the customer's city and level at payment time."""
     tx = S.silver_transactions_df(spark, root).select("transaction_id", "customer_id", "event_ts")

@@ -1,19 +1,7 @@
 -- Daily KPIs per event day, channel and currency (DuckDB).
 {payment_fields}
-, ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at, source_file, line_no) AS rn
-    FROM tagged WHERE len(rejection_reasons) = 0
-), silver AS (
-    SELECT transaction_id, amount_clean AS amount, currency, channel, status, event_ts_clean AS event_ts
-    FROM ranked WHERE rn = 1
-)
+{silver_rows}
 SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, channel, currency,
-       CAST(count(*) AS BIGINT) AS nb_transactions,
-       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS nb_success,
-       CAST(count(*) FILTER (WHERE status = 'FAILED') AS BIGINT) AS nb_failed,
-       CAST(sum(amount) FILTER (WHERE status = 'SUCCESS') AS DECIMAL(22,2)) AS revenue,
-       CAST(round(CAST(sum(amount) FILTER (WHERE status = 'SUCCESS') AS DECIMAL(38,10))
-                  / count(*) FILTER (WHERE status = 'SUCCESS'), 6) AS DECIMAL(16,6)) AS avg_basket,
-       CAST(round(CAST(count(*) FILTER (WHERE status = 'FAILED') AS DECIMAL(38,10)) / count(*), 4) AS DOUBLE) AS failure_rate
+{metrics}
 FROM silver
 GROUP BY ALL
