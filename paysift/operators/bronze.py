@@ -48,17 +48,15 @@ def parse_with_rescue(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS)
     )
 
 
-def evolve_schema(bronze: DataFrame, known: Sequence[str]) -> DataFrame:
+def evolve_schema(bronze: DataFrame, known: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
     """Give every field seen in ``extra_fields`` a text column of its own.
 
-    Only the field names travel to the driver. Rows without a field read NULL;
-    existing columns keep their values.
+    New columns come after the existing ones in name order. Only the distinct
+    field names travel to the driver. Rows without a field read NULL; existing
+    columns keep their values.
     """
-    names = [
-        r["k"]
-        for r in bronze.select(F.explode(F.map_keys("extra_fields")).alias("k")).distinct().orderBy("k").collect()
-    ]
-    new = [n for n in names if n not in set(known) and n not in bronze.columns]
+    seen = bronze.select(F.explode(F.map_keys("extra_fields")).alias("k")).distinct().orderBy("k").collect()
+    new = [r["k"] for r in seen if r["k"] not in set(known) and r["k"] not in bronze.columns]
     return bronze.select(
         *bronze.columns,
         *[F.try_element_at(F.col("extra_fields"), F.lit(n)).alias(n) for n in new],

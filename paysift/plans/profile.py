@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import profile as P
-from paysift.operators.bronze import parse_with_rescue
+from paysift.functions.fields import PAYMENT_FIELDS
+from paysift.operators.bronze import evolve_schema, parse_with_rescue
 from paysift.operators.joins import unknown_keys
 from paysift.operators.quality import RULES, expectation_report as _expectation_report
 from paysift.operators.quality import tag_unknown_references
@@ -105,3 +106,16 @@ def merchant_redeliveries(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_versions") > 1).alias("changed"),
         (F.col("_n_names") > 1).alias("name_changed"),
     )
+
+
+def feed_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    """Fields seen in the payment lines, their JSON kinds, presence and first file."""
+    return P.infer_feed_schema(feeds.payment_lines(spark, root))
+
+
+def evolve_payment_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Readable payment lines with every field ever seen as its own text column."""
+    records = bronze_df(spark, root).filter(~F.col("is_corrupt"))
+    wide = evolve_schema(records, PAYMENT_FIELDS)
+    extra = [c for c in wide.columns if c not in records.columns]
+    return wide.select("source_file", "line_no", *PAYMENT_FIELDS, *extra)
