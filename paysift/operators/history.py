@@ -65,13 +65,19 @@ def annotate_events(
     sequence_by: str = "seq",
     attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
     delete_op: str = "DELETE",
+    merge_copies: bool = True,
 ) -> DataFrame:
-    """Distinct events with ``n_copies``, ``is_delete`` and the ``kept`` decision.
+    """Events with ``is_delete``, the ``kept`` decision and ``drop_reason``.
 
-    Exact copies are merged first (a partial aggregate), so a repeated event
-    counts once.
+    With ``merge_copies`` exact copies are first merged into one event with
+    ``n_copies`` (an extra shuffle). Without it they stay separate; since the
+    order covers every column, copies are adjacent and all but the first are
+    dropped, so the kept events are the same.
     """
-    events = changes.groupBy(*changes.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    if merge_copies:
+        events = changes.groupBy(*changes.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    else:
+        events = changes
     w = Window.partitionBy(*keys).orderBy(*event_order(sequence_by, attributes))
     is_delete = F.col("op") == F.lit(delete_op)
     prev_exists = F.lag(F.lit(1)).over(w).isNotNull()
@@ -100,8 +106,8 @@ def scd2_history(
     attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
     delete_op: str = "DELETE",
 ) -> DataFrame:
-    """Non-overlapping versions per key: attributes plus seq and time bounds."""
-    kept = annotate_events(changes, keys, sequence_by, attributes, delete_op).filter("kept")
+    """Non-overlapping versions per key: attributes plus seq and time bounds (one shuffle)."""
+    kept = annotate_events(changes, keys, sequence_by, attributes, delete_op, merge_copies=False).filter("kept")
     w = Window.partitionBy(*keys).orderBy(*event_order(sequence_by, attributes))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bounded = (

@@ -13,6 +13,7 @@ from paysift.operators.quality import is_valid
 from paysift.plans import gold as G
 from paysift.plans import silver as S
 from paysift.sources import feeds
+from paysift.sources.tables import materialize
 
 
 def layer_conservation_check(spark: SparkSession, root: str) -> DataFrame:
@@ -37,8 +38,11 @@ def layer_conservation_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_vs_gold_revenue_check(spark: SparkSession, root: str) -> DataFrame:
-    """Per currency: Silver's successful revenue against every Gold table's."""
-    tx = S.silver_transactions_df(spark, root)
+    """Per currency: Silver's successful revenue against every Gold table's.
+
+    Silver is stored once and every Gold table is derived from the stored copy.
+    """
+    tx = materialize(S.silver_transactions_df(spark, root), "silver")
     hist = H.scd2_history(feeds.customer_cdc(spark, root))
     merchants = S.silver_merchants_df(feeds.merchant_feed(spark, root))
     success = F.col("status") == "SUCCESS"

@@ -12,7 +12,7 @@ from paysift.operators.metrics import transaction_metrics
 from paysift.plans import silver as S
 from paysift.session import warehouse_dir
 from paysift.sources import feeds
-from paysift.sources.tables import store_and_reload
+from paysift.sources.tables import materialize, store_and_reload
 
 METRICS = ("nb_transactions", "nb_success", "nb_failed", "revenue", "avg_basket", "failure_rate")
 TOP_MERCHANTS = 10
@@ -157,7 +157,7 @@ def top_merchants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def point_in_time_customer(spark: SparkSession, root: str) -> DataFrame:
     """Each clean payment with the customer's city and level at payment time."""
-    tx = S.silver_transactions_df(spark, root).select("transaction_id", "customer_id", "event_ts")
+    tx = materialize(S.silver_transactions_df(spark, root).select("transaction_id", "customer_id", "event_ts"), "silver")
     hist = H.scd2_history(feeds.customer_cdc(spark, root))
     joined = with_version(tx, hist)
     return joined.select(
@@ -172,13 +172,13 @@ def point_in_time_customer(spark: SparkSession, root: str) -> DataFrame:
 
 def city_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily metrics per customer city at payment time and currency."""
-    tx = S.silver_transactions_df(spark, root)
+    tx = materialize(S.silver_transactions_df(spark, root), "silver")
     hist = H.scd2_history(feeds.customer_cdc(spark, root))
     return city_daily(with_version(tx, hist))
 
 
 def kyc_level_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Metrics per KYC level at payment time and currency, with distinct customers."""
-    tx = S.silver_transactions_df(spark, root)
+    tx = materialize(S.silver_transactions_df(spark, root), "silver")
     hist = H.scd2_history(feeds.customer_cdc(spark, root))
     return kyc_level_revenue_df(with_version(tx, hist))

@@ -9,7 +9,7 @@ from paysift.operators import star as ST
 from paysift.plans import silver as S
 from paysift.session import warehouse_dir
 from paysift.sources import feeds
-from paysift.sources.tables import file_layout, store_and_reload, write_clustered, write_table
+from paysift.sources.tables import file_layout, materialize, store_and_reload, write_clustered, write_table
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -21,7 +21,9 @@ def _merchants_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_df(spark: SparkSession, root: str) -> DataFrame:
-    return ST.fact_transactions(S.silver_transactions_df(spark, root), _history(spark, root), _merchants_dim(spark, root))
+    """The fact table; Silver is stored first because the point-in-time join reads it twice."""
+    silver = materialize(S.silver_transactions_df(spark, root), "silver")
+    return ST.fact_transactions(silver, _history(spark, root), _merchants_dim(spark, root))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +51,7 @@ def write_clustered_fact(spark: SparkSession, root: str, rows_per_file: int = 25
     """Fact table laid out by day and merchant; the per-file key ranges are stored beside it."""
     wh = warehouse_dir(spark, root)
     dest = f"{wh}/fact_transactions_clustered"
-    fact = fact_df(spark, root)
+    fact = materialize(fact_df(spark, root), "fact")
     write_clustered(fact, dest, ["date_key", "merchant_key"], partition_by=["date_key"], rows_per_file=rows_per_file)
     write_table(file_layout(spark, dest, ["date_key", "merchant_key"]), f"{wh}/fact_transactions_clustered_layout")
     return spark.read.parquet(dest).select(*ST.FACT_COLUMNS)

@@ -35,21 +35,40 @@ def store_and_reload(spark: SparkSession, df: DataFrame, dest: str, partition_by
     return spark.read.parquet(dest).select(*df.columns)
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and return it read back.
+
+    Used where one intermediate feeds several branches of a job: every branch
+    then scans the stored columns it needs instead of recomputing the input.
+    The folder is new for each call (``spark.checkpoint.dir`` based), so
+    concurrent jobs never share it, and the stored files survive executor loss.
+    """
+    from paysift.session import run_dir
+
+    spark = df.sparkSession
+    dest = run_dir(spark, label)
+    df.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest).select(*df.columns)
+
+
 def write_clustered(
     df: DataFrame,
     dest: str,
     columns: Sequence[str],
     partition_by: Sequence[str] | None = None,
     rows_per_file: int = 1_000_000,
+    n_rows: int | None = None,
 ) -> None:
     """Lay a table out so that selective reads on ``columns`` skip most files.
 
-    Rows are range-partitioned on ``columns`` (sampled boundaries, so each task
+    ``df`` should be a stored table (its count is then read from file
+    footers); pass ``n_rows`` when it is known. Rows are range-partitioned on ``columns`` (sampled boundaries, so each task
     gets a similar share even for skewed keys) and sorted inside each file;
     every file then covers a narrow, non-overlapping key range, which the
     Parquet footer statistics expose to filter pushdown.
     """
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     n_files = max(1, -(-n_rows // rows_per_file))
     laid_out = df.repartitionByRange(n_files, *[F.col(c) for c in columns]).sortWithinPartitions(*columns)
     writer = laid_out.write.mode("overwrite")
