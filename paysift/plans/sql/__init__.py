@@ -33,10 +33,15 @@ STATEMENTS = {
     "file_time_ranges": "file_time_ranges.sql",
     "fraud_big_amount": "fraud_big_amount.sql",
     "cdc_timeline": "cdc_timeline.sql",
+    "build_customer_history": "customer_history.sql",
+    "current_customers": "current_customers.sql",
+    "gold_customer_360": "customer_360.sql",
+    "point_in_time_customer": "point_in_time_customer.sql",
+    "fraud_burst": "fraud_burst.sql",
 }
 
 # Shared fragments substituted into the statements.
-FRAGMENTS = ("payment_fields", "silver_rows", "metrics")
+FRAGMENTS = ("payment_fields_tail", "payment_fields", "silver_rows", "metrics", "customer_history_rows")
 
 
 def statement(file_name: str) -> str:
