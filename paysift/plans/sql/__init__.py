@@ -38,6 +38,20 @@ STATEMENTS = {
     "gold_customer_360": "customer_360.sql",
     "point_in_time_customer": "point_in_time_customer.sql",
     "fraud_burst": "fraud_burst.sql",
+    "cdc_latest_state": "cdc_latest_state.sql",
+    "moved_customers": "moved_customers.sql",
+    "customers_as_of": "customers_as_of.sql",
+    "dim_customer": "dim_customer.sql",
+    "dim_merchant": "dim_merchant.sql",
+    "dim_date": "dim_date.sql",
+    "fact_transactions": "fact_transactions.sql",
+    "kyc_level_revenue": "kyc_level_revenue.sql",
+    "city_daily_kpis": "city_daily_kpis.sql",
+    "fraud_alerts": "fraud_alerts.sql",
+    "expectation_report": "expectation_report.sql",
+    "strict_reference_check": "strict_reference_check.sql",
+    "column_appearance": "column_appearance.sql",
+    "layer_conservation_check": "layer_conservation_check.sql",
 }
 
 # Shared fragments substituted into the statements.
