@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from paysift.operators.fraud import ALERT_COLUMNS, BIG_AMOUNT, BURST, burst_sizes
 from paysift.sources.tables import write_partitions
-from paysift.streaming.payments import _exists
+from paysift.sources.tables import path_exists
 
 ALERT_OUTPUT = ("transaction_id", "rule", "customer_id", "merchant_id", "event_ts", "event_date", "amount", "currency")
 
@@ -47,7 +47,7 @@ class FraudUpkeep:
         bursts = sized.filter(F.col("burst_size") >= self.min_count).withColumn("rule", F.lit(BURST))
         big = new.filter(F.col("amount") >= F.lit(self.min_amount)).withColumn("rule", F.lit(BIG_AMOUNT))
         raised = bursts.select(*ALERT_COLUMNS).unionByName(big.select(*ALERT_COLUMNS))
-        if _exists(spark, self.alerts):
+        if path_exists(spark, self.alerts):
             before = spark.read.parquet(self.alerts).filter(F.col("_batch") != batch_id).select("transaction_id", "rule")
             raised = raised.join(before, on=["transaction_id", "rule"], how="left_anti")
         out = raised.withColumn("event_date", F.to_date("event_ts")).select(*ALERT_OUTPUT)
