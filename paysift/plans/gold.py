@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysift.functions.parsing import utc_date
 from paysift.operators import history as H
 from paysift.operators.joins import attach_metrics, enrich_with_unknown, point_in_time_join
-from paysift.operators.metrics import transaction_metrics
+from paysift.operators.metrics import failure_rate, transaction_metrics
 from paysift.plans import silver as S
 from paysift.session import warehouse_dir
 from paysift.sources import feeds
@@ -182,3 +182,32 @@ def kyc_level_revenue(spark: SparkSession, root: str) -> DataFrame:
     tx = materialize(S.silver_transactions_df(spark, root), "silver")
     hist = H.scd2_history(feeds.customer_cdc(spark, root))
     return kyc_level_revenue_df(with_version(tx, hist))
+
+
+def merchant_category_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics per merchant category, event day and currency; unlisted merchants fall under NULL.
+
+    Payments are first reduced to one row per merchant, day and currency; only
+    those partial sums meet the merchant reference, then roll up by category.
+    """
+    tx = S.silver_transactions_df(spark, root)
+    success = F.col("status") == "SUCCESS"
+    per_merchant = tx.groupBy("merchant_id", utc_date(F.col("event_ts")).alias("event_date"), "currency").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(success).alias("s"),
+        F.count_if(F.col("status") == "FAILED").alias("f"),
+        F.sum(F.when(success, F.col("amount"))).alias("rev"),
+    )
+    merchants = S.silver_merchants_df(feeds.merchant_feed(spark, root)).select("merchant_id", "category")
+    joined = per_merchant.join(merchants, on="merchant_id", how="left")
+    g = joined.groupBy("category", "event_date", "currency").agg(
+        F.sum("n").alias("nb_transactions"),
+        F.sum("s").alias("nb_success"),
+        F.sum("f").alias("nb_failed"),
+        F.sum("rev").cast("decimal(22,2)").alias("revenue"),
+    )
+    avg = F.try_divide(F.col("revenue"), F.col("nb_success").cast("decimal(20,0)")).cast("decimal(16,6)")
+    return g.select(
+        "category", "event_date", "currency", "nb_transactions", "nb_success", "nb_failed", "revenue",
+        avg.alias("avg_basket"), failure_rate(F.col("nb_failed"), F.col("nb_transactions")).alias("failure_rate"),
+    )

@@ -119,3 +119,29 @@ def evolve_payment_schema(spark: SparkSession, root: str) -> DataFrame:
     wide = evolve_schema(records, PAYMENT_FIELDS)
     extra = [c for c in wide.columns if c not in records.columns]
     return wide.select("source_file", "line_no", *PAYMENT_FIELDS, *extra)
+
+
+# The sender is the last part of a payment file name: <feed>_<batch>_<close>_<sender>.json
+SENDER_PATTERN = r"_([^_/]+)\.json$"
+
+
+def sender_feed_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender and landing day: lines received, lines rejected and the rejection rate.
+
+    One pass over the tagged lines with a partial aggregate, so a sender with
+    most of the traffic is summed on the map side.
+    """
+    tagged = S.tagged_payments(feeds.payment_lines(spark, root))
+    keyed = tagged.select(
+        F.regexp_extract("source_file", SENDER_PATTERN, 1).alias("sender"),
+        F.to_date("ingested_at").alias("landed_date"),
+        (F.size("rejection_reasons") > 0).alias("_rejected"),
+        F.col("is_malformed").alias("_malformed"),
+    )
+    g = keyed.groupBy("sender", "landed_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("_rejected").alias("n_rejected"),
+        F.count_if("_malformed").alias("n_unreadable"),
+    )
+    rate = F.round(F.try_divide(F.col("n_rejected").cast("decimal(20,0)"), F.col("n_lines").cast("decimal(20,0)")), 4)
+    return g.withColumn("rejection_rate", rate.cast("double"))

@@ -124,3 +124,15 @@ def test_expectations_and_masking(spark, root):
     masked = history.mask_customer_pii(spark, root).collect()
     assert all(r["full_name"] is None or r["full_name"].endswith("***") for r in masked)
     assert len(masked) == history.current_customers(spark, root).count()
+
+
+def test_sender_quality_adds_up(spark, root):
+    q = profile.sender_feed_quality(spark, root).agg(F.sum("n_lines"), F.sum("n_rejected")).collect()[0]
+    assert q[0] == feeds.payment_lines(spark, root).count()
+    assert q[1] == silver.quarantine_df(spark, root).count()
+
+
+def test_category_daily_sums_to_daily(spark, root):
+    a = gold.merchant_category_daily(spark, root).groupBy("event_date", "currency").agg(F.sum("nb_transactions"), F.sum("revenue"))
+    b = gold.gold_daily_kpis(spark, root).groupBy("event_date", "currency").agg(F.sum("nb_transactions"), F.sum("revenue"))
+    assert rows(a) == rows(b)
