@@ -43,7 +43,7 @@ def silver_vs_gold_revenue_check(spark: SparkSession, root: str) -> DataFrame:
     Silver is stored once and every Gold table is derived from the stored copy.
     """
     tx = materialize(S.silver_transactions_df(spark, root), "silver")
-    hist = H.scd2_history(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
     merchants = S.silver_merchants_df(feeds.merchant_feed(spark, root))
     success = F.col("status") == "SUCCESS"
     silver = tx.groupBy("currency").agg(

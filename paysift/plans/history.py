@@ -16,7 +16,7 @@ TIMELINE_LENGTH = 50
 
 
 def customer_history_df(spark: SparkSession, root: str) -> DataFrame:
-    return H.scd2_history(feeds.customer_cdc(spark, root))
+    return H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
 
 
 def build_customer_history(spark: SparkSession, root: str) -> DataFrame:

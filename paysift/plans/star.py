@@ -13,7 +13,7 @@ from paysift.sources.tables import file_layout, materialize, store_and_reload, w
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
-    return H.scd2_history(feeds.customer_cdc(spark, root))
+    return H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
 
 
 def _merchants_dim(spark: SparkSession, root: str) -> DataFrame:

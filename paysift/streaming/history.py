@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paysift.operators.history import HISTORY_COLUMNS, scd2_history
+from paysift.operators.history import HISTORY_COLUMNS, scd2_history_adaptive
 from paysift.sources import feeds
 from paysift.sources.tables import write_partitions
 from paysift.streaming.sources import read_landed
@@ -43,7 +43,7 @@ class HistoryUpkeep:
             return
         log = spark.read.parquet(self.log).filter(F.col("_bucket").isin(touched))
         changes = log.drop("_bucket", "_batch")
-        rebuilt = scd2_history(changes).withColumn("_bucket", customer_bucket(F.col("customer_id"), self.buckets))
+        rebuilt = scd2_history_adaptive(changes).withColumn("_bucket", customer_bucket(F.col("customer_id"), self.buckets))
         write_partitions(rebuilt, self.history, ["_bucket"])
 
 

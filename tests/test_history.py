@@ -78,3 +78,26 @@ def test_moves(spark):
     spec = [("INSERT", 1, "a"), ("UPDATE", 2, "b"), ("UPDATE", 3, "b"), ("DELETE", 4, "b"), ("INSERT", 6, "c")]
     moves = H.moved_versions(H.scd2_history(events(spark, spec))).orderBy("moved_seq").collect()
     assert [(r["from_city"], r["to_city"], r["moved_seq"]) for r in moves] == [("city-a", "city-b", 2), ("city-b", "city-c", 6)]
+
+
+def test_split_plan_equals_window_plan(spark, data_dir):
+    cdc = spark.read.parquet(f"{data_dir}/odd/customer_cdc.parquet")
+    want = sorted(H.scd2_history(cdc).collect(), key=repr)
+    for block in (3, 50, 1_000_000):
+        assert sorted(H.scd2_history_split(cdc, block_rows=block).collect(), key=repr) == want
+
+
+def test_split_plan_on_a_hot_customer(spark):
+    import random
+
+    rng = random.Random(5)
+    spec = [("INSERT", 1, "a")]
+    for s in range(2, 400):
+        op = rng.choice(["UPDATE", "UPDATE", "UPDATE", "DELETE", "INSERT"])
+        spec.append((op, rng.choice([s, s - 1]), rng.choice("abc")))
+    rng.shuffle(spec)
+    df = events(spark, spec)
+    want = sorted(H.scd2_history(df).collect())
+    assert sorted(H.scd2_history_split(df, block_rows=7).collect()) == want
+    assert H.largest_key_count(df) == len(spec)
+    assert sorted(H.scd2_history_adaptive(df, hot_key_events=10, block_rows=7).collect()) == want
