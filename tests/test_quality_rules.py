@@ -11,6 +11,7 @@ from paysift.sources.feeds import PAYMENT_LINES_SCHEMA
 
 LANDED = dt.datetime(2024, 3, 10, 12, 0, 0)
 
+# A made-up payment, the base of every case below.
 BASE = {
     "transaction_id": "t-1",
     "customer_id": "C-000000001",
@@ -69,6 +70,7 @@ def test_null_keys(spark):
 
 
 def test_malformed_row_has_one_reason(spark):
+    # Deliberately broken lines, made up for the test.
     empty = json.dumps({k: None for k in BASE})
     assert reasons(spark, empty) == ["ligne_json_illisible"]
     assert reasons(spark, line()[: len(line()) // 2]) == ["ligne_json_illisible"]
@@ -126,6 +128,7 @@ def test_rejected_copy_does_not_hide_valid_one(spark):
 def test_field_text_and_extras(spark):
     from paysift.operators.bronze import parse_with_rescue
 
+    # Made-up payment record and a deliberately broken line.
     text = json.dumps({**BASE, "device_os": "ios", "memo": "é ok", "nested": {"a": [1]}, "flag": True})
     rows = [("f.json", 1, text, LANDED), ("f.json", 2, "{broken", LANDED)]
     bronze = parse_with_rescue(spark.createDataFrame(rows, PAYMENT_LINES_SCHEMA)).orderBy("line_no").collect()

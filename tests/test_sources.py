@@ -14,6 +14,7 @@ from paysift.sources.tables import file_layout, write_clustered
 def test_json_feed_keeps_broken_lines_and_lineage(spark, tmp_path):
     folder = tmp_path / "raw"
     folder.mkdir()
+    # A made-up file whose second line is deliberately cut.
     (folder / "transactions_00001_x.json").write_text('{"transaction_id": "t1", "amount": 12.5}\n{"transaction_id": "t2", "amo\n')
     schema = T.StructType([T.StructField("transaction_id", T.StringType()), T.StructField("amount", T.StringType())])
     df = with_lineage(read_json_feed(spark, str(folder), schema), ingested_at=dt.datetime(2024, 3, 1))

@@ -26,6 +26,7 @@ def payment(i, day, late_days=0, amount=10.0, status="SUCCESS"):
 
 
 def feed_rows():
+    """Made-up payment files with copies, a late payment, a cut line and a reject."""
     rows = []
     for day in range(1, 7):
         f = f"transactions_{day:05d}_x.json"
