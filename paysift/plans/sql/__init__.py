@@ -52,6 +52,10 @@ STATEMENTS = {
     "strict_reference_check": "strict_reference_check.sql",
     "column_appearance": "column_appearance.sql",
     "layer_conservation_check": "layer_conservation_check.sql",
+    "cdc_ignored_events": "cdc_ignored_events.sql",
+    "fraud_alert_summary": "fraud_alert_summary.sql",
+    "fraud_rule_evaluation": "fraud_rule_evaluation.sql",
+    "scd2_violations": "scd2_violations.sql",
 }
 
 # Shared fragments substituted into the statements.
