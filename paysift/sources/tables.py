@@ -14,6 +14,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table read with its declared schema; empty when nothing was written yet.
+
+    Jobs that append per batch may have written no data file yet, which a
+    schema-less read cannot open.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, dest: str, partition_by: Sequence[str] | None = None) -> None:
     """Store a derived table; a rerun replaces it as a whole."""
     writer = df.write.mode("overwrite")

@@ -18,10 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysift.operators.fraud import ALERT_COLUMNS, BIG_AMOUNT, BURST, burst_sizes
-from paysift.sources.tables import write_partitions
-from paysift.sources.tables import path_exists
+from paysift.sources.tables import read_stored, write_partitions
+from paysift.streaming.payments import SILVER_STORE_SCHEMA
 
 ALERT_OUTPUT = ("transaction_id", "rule", "customer_id", "merchant_id", "event_ts", "event_date", "amount", "currency")
+ALERT_STORE_SCHEMA = (
+    "transaction_id string, rule string, customer_id string, merchant_id string, event_ts timestamp, "
+    "event_date date, amount decimal(12,2), currency string, _batch int"
+)
 
 
 class FraudUpkeep:
@@ -39,7 +43,7 @@ class FraudUpkeep:
         around = sorted({d + dt.timedelta(days=k) for d in days for k in (-1, 0, 1)})
         customers = new.select("customer_id").distinct()
         context = (
-            spark.read.parquet(silver)
+            read_stored(spark, silver, SILVER_STORE_SCHEMA)
             .filter(F.col("event_date").isin(around))
             .join(customers, on="customer_id", how="left_semi")
         )
@@ -47,12 +51,12 @@ class FraudUpkeep:
         bursts = sized.filter(F.col("burst_size") >= self.min_count).withColumn("rule", F.lit(BURST))
         big = new.filter(F.col("amount") >= F.lit(self.min_amount)).withColumn("rule", F.lit(BIG_AMOUNT))
         raised = bursts.select(*ALERT_COLUMNS).unionByName(big.select(*ALERT_COLUMNS))
-        if path_exists(spark, self.alerts):
-            before = spark.read.parquet(self.alerts).filter(F.col("_batch") != batch_id).select("transaction_id", "rule")
-            raised = raised.join(before, on=["transaction_id", "rule"], how="left_anti")
+        before = read_stored(spark, self.alerts, ALERT_STORE_SCHEMA)
+        before = before.filter(F.col("_batch") != batch_id).select("transaction_id", "rule")
+        raised = raised.join(before, on=["transaction_id", "rule"], how="left_anti")
         out = raised.withColumn("event_date", F.to_date("event_ts")).select(*ALERT_OUTPUT)
         write_partitions(out.withColumn("_batch", F.lit(batch_id)), self.alerts, ["_batch"])
 
 
 def read_alerts(spark, alerts: str) -> DataFrame:
-    return spark.read.parquet(alerts).select(*ALERT_OUTPUT)
+    return read_stored(spark, alerts, ALERT_STORE_SCHEMA).select(*ALERT_OUTPUT)

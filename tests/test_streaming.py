@@ -107,3 +107,28 @@ def test_streamed_history_handles_late_and_stale_events(spark, tmp_path):
     assert sorted(read_history(spark, hist).collect()) == sorted(scd2_history(everything).collect())
     got = [(r["city"], r["start_seq"], r["end_seq"]) for r in read_history(spark, hist).orderBy("start_seq").collect()]
     assert got == [("a", 1, 5), ("b", 5, 9), ("c", 9, 12)]
+
+
+def test_burst_split_over_batches_is_found_whole(spark, tmp_path):
+    from paysift.streaming.fraud import FraudUpkeep, read_alerts
+
+    def burst_line(k):
+        ts = T0 + dt.timedelta(days=3, seconds=8 * k)
+        return json.dumps(
+            {"transaction_id": f"b{k:02d}", "customer_id": "C-9", "merchant_id": "M-1", "amount": 5.0, "currency": "EUR",
+             "channel": "APP", "status": "SUCCESS", "event_ts": ts.strftime("%Y-%m-%dT%H:%M:%S.000Z")}
+        )
+
+    landed = T0 + dt.timedelta(days=3, hours=1)
+    first = [("transactions_00001_a.json", k + 1, burst_line(k), landed) for k in range(6)]
+    second = [("transactions_00002_b.json", k + 1, burst_line(k + 6), landed + dt.timedelta(hours=6)) for k in range(6)]
+    silver, quar, alerts = (str(tmp_path / n) for n in ("silver", "q", "alerts"))
+    handler = PaymentUpkeep(silver, quar, None, FraudUpkeep(alerts))
+    handler(spark.createDataFrame(first, PAYMENT_LINES_SCHEMA), 0)
+    assert not (tmp_path / "alerts").exists() or read_alerts(spark, alerts).count() == 0
+    batch2 = spark.createDataFrame(second, PAYMENT_LINES_SCHEMA)
+    handler(batch2, 1)
+    got = sorted(r["transaction_id"] for r in read_alerts(spark, alerts).collect())
+    assert got == [f"b{k:02d}" for k in range(12)]
+    handler(batch2, 1)  # a replayed batch raises nothing twice
+    assert read_alerts(spark, alerts).count() == 12
