@@ -293,3 +293,44 @@ def scd2_history_adaptive(changes: DataFrame, hot_key_events: int = HOT_KEY_EVEN
     if largest_key_count(changes) > hot_key_events:
         return scd2_history_split(changes, **kwargs)
     return scd2_history(changes)
+
+
+def moved_versions_split(history: DataFrame, column: str = "city") -> DataFrame:
+    """``moved_versions`` through rank equi-joins instead of a key window."""
+    from paysift.operators.ranking import with_neighbour
+
+    order = [F.col("customer_id").asc(), F.col("start_seq").asc()]
+    nb = with_neighbour(history, "customer_id", order, [column], offset=-1)
+    return nb.filter(F.col("_nb_exists") & ~F.col(column).eqNullSafe(F.col(f"_nb_{column}"))).select(
+        "customer_id",
+        F.col("start_seq").alias("moved_seq"),
+        F.col(f"_nb_{column}").alias(f"from_{column}"),
+        F.col(column).alias(f"to_{column}"),
+        F.col("valid_from").alias("moved_at"),
+    )
+
+
+def scd2_violations_split(history: DataFrame, key: str = "customer_id") -> DataFrame:
+    """``scd2_violations`` through rank equi-joins instead of a key window."""
+    from paysift.operators.ranking import with_neighbour
+
+    order = [F.col(key).asc(), F.col("start_seq").asc()]
+    nb = with_neighbour(history, key, order, ["start_seq"], offset=1)
+    overlap = F.col("_nb_exists") & (F.col("end_seq").isNull() | (F.col("_nb_start_seq") < F.col("end_seq")))
+    agg = nb.groupBy(key).agg(
+        F.count_if(overlap).alias("n_overlaps"),
+        F.count_if(F.col("end_seq").isNull()).alias("n_open"),
+    )
+    return agg.filter((F.col("n_overlaps") > 0) | (F.col("n_open") > 1))
+
+
+def moved_versions_adaptive(history: DataFrame, column: str = "city", hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
+    if largest_key_count(history) > hot_key_events:
+        return moved_versions_split(history, column)
+    return moved_versions(history, column)
+
+
+def scd2_violations_adaptive(history: DataFrame, hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
+    if largest_key_count(history) > hot_key_events:
+        return scd2_violations_split(history)
+    return scd2_violations(history)

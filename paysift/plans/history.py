@@ -55,12 +55,12 @@ def cdc_timeline(spark: SparkSession, root: str, n: int = TIMELINE_LENGTH) -> Da
 
 def scd2_violations(spark: SparkSession, root: str) -> DataFrame:
     """Customers whose history overlaps or has more than one open version."""
-    return H.scd2_violations(customer_history_df(spark, root))
+    return H.scd2_violations_adaptive(customer_history_df(spark, root))
 
 
 def moved_customers(spark: SparkSession, root: str) -> DataFrame:
     """Each recorded move: consecutive versions with different cities."""
-    return H.moved_versions(customer_history_df(spark, root), "city")
+    return H.moved_versions_adaptive(customer_history_df(spark, root), "city")
 
 
 def cdc_ignored_events(spark: SparkSession, root: str) -> DataFrame:

@@ -101,3 +101,15 @@ def test_split_plan_on_a_hot_customer(spark):
     assert sorted(H.scd2_history_split(df, block_rows=7).collect()) == want
     assert H.largest_key_count(df) == len(spec)
     assert sorted(H.scd2_history_adaptive(df, hot_key_events=10, block_rows=7).collect()) == want
+
+
+def test_split_follow_ups_equal_window_ones(spark, data_dir):
+    hist = H.scd2_history(spark.read.parquet(f"{data_dir}/odd/customer_cdc.parquet"))
+    assert sorted(H.moved_versions_split(hist).collect(), key=repr) == sorted(H.moved_versions(hist).collect(), key=repr)
+    assert H.scd2_violations_split(hist).count() == H.scd2_violations(hist).count() == 0
+    bad = spark.createDataFrame(
+        [("C-1", 1, 5), ("C-1", 3, None), ("C-1", 6, None), ("C-2", 1, None)],
+        "customer_id string, start_seq bigint, end_seq bigint",
+    )
+    want = sorted(tuple(r) for r in H.scd2_violations(bad).collect())
+    assert sorted(tuple(r) for r in H.scd2_violations_split(bad).collect()) == want == [("C-1", 2, 2)]
