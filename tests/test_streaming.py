@@ -132,3 +132,34 @@ def test_burst_split_over_batches_is_found_whole(spark, tmp_path):
     assert got == [f"b{k:02d}" for k in range(12)]
     handler(batch2, 1)  # a replayed batch raises nothing twice
     assert read_alerts(spark, alerts).count() == 12
+
+
+def test_refresh_without_new_files_rewrites_nothing(spark, tmp_path):
+    import os
+
+    from paysift.plans.refresh import TABLES, refresh_layers, table_counts
+    from paysift.sources.feeds import MERCHANT_FEED_SCHEMA
+
+    landing = {f: str(tmp_path / "landing" / f) for f in ("payment_lines", "customer_cdc", "merchant_feed")}
+    land(spark, feed_rows(), landing["payment_lines"])
+    cdc = [("INSERT", 1, T0, "C-0", "N", None, "x", "BASIC", "ACTIVE", T0, "c1.json", T0)]
+    spark.createDataFrame(cdc, CUSTOMER_CDC_SCHEMA).write.mode("append").parquet(landing["customer_cdc"])
+    merchants = [("M-1", "Shop", "eatery", "x", T0, "m1.json", T0)]
+    spark.createDataFrame(merchants, MERCHANT_FEED_SCHEMA).write.mode("append").parquet(landing["merchant_feed"])
+    wh = str(tmp_path / "wh")
+    refresh_layers(spark, landing, wh)
+
+    def files():
+        out = {}
+        for t in TABLES:
+            for d, _, names in os.walk(f"{wh}/{t}"):
+                for n in names:
+                    p = os.path.join(d, n)
+                    out[p] = os.stat(p).st_mtime_ns
+        return out
+
+    before = files()
+    assert refresh_layers(spark, landing, wh) == {"payment_lines": 0, "customer_cdc": 0, "merchant_feed": 0}
+    assert files() == before
+    counts = {r["table_name"]: r["n_rows"] for r in table_counts(spark, wh).collect()}
+    assert counts["bronze_transactions"] == len(feed_rows()) and counts["silver_customers"] == 1
