@@ -163,3 +163,38 @@ def test_refresh_without_new_files_rewrites_nothing(spark, tmp_path):
     assert files() == before
     counts = {r["table_name"]: r["n_rows"] for r in table_counts(spark, wh).collect()}
     assert counts["bronze_transactions"] == len(feed_rows()) and counts["silver_customers"] == 1
+
+
+def test_restatement_rewrites_only_touched_days(spark, tmp_path):
+    import os
+
+    from paysift.plans.refresh import restate_days
+    from paysift.sources.tables import write_table
+
+    rows = feed_rows()
+    tx = clean_transactions(tagged_payments(spark.createDataFrame(rows, PAYMENT_LINES_SCHEMA)))
+    dest = str(tmp_path / "kpis")
+    write_table(daily_kpis(tx), dest, partition_by=["event_date"])
+
+    def part_files():
+        out = {}
+        for d in os.listdir(dest):
+            if d.startswith("event_date="):
+                out[d] = sorted(n for n in os.listdir(os.path.join(dest, d)) if n.endswith(".parquet"))
+        return out
+
+    before = part_files()
+    touched_day = dt.date(2024, 3, 3)
+    gone_day = dt.date(2024, 3, 4)
+    kept = tx.filter(F.to_date("event_ts") != F.lit(gone_day))  # every payment of that day disappears
+    touched = spark.createDataFrame([(touched_day,), (gone_day,)], "event_date date")
+    restate_days(spark, kept, touched, dest)
+    after = part_files()
+    for d, names in before.items():
+        if d in (f"event_date={touched_day}", f"event_date={gone_day}"):
+            assert after[d] != names
+        else:
+            assert after[d] == names
+    stored = spark.read.parquet(dest)
+    assert stored.filter(F.col("event_date") == F.lit(gone_day)).count() == 0
+    assert sorted(stored.collect(), key=repr) == sorted(daily_kpis(kept).select(*stored.columns).collect(), key=repr)
