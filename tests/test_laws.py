@@ -136,3 +136,23 @@ def test_category_daily_sums_to_daily(spark, root):
     a = gold.merchant_category_daily(spark, root).groupBy("event_date", "currency").agg(F.sum("nb_transactions"), F.sum("revenue"))
     b = gold.gold_daily_kpis(spark, root).groupBy("event_date", "currency").agg(F.sum("nb_transactions"), F.sum("revenue"))
     assert rows(a) == rows(b)
+
+
+def test_support_masking_matches_python(spark, data_dir):
+    root = f"{data_dir}/odd"
+    plain = {r["customer_id"]: r for r in history.current_customers(spark, root).collect()}
+    masked = {r["customer_id"]: r for r in history.mask_customer_pii(spark, root, "support").collect()}
+    assert plain.keys() == masked.keys()
+
+    def phone(p):
+        if p is None:
+            return None
+        digits = [i for i, ch in enumerate(p) if ch.isdigit() and ch.isascii()]
+        hide = set(digits[:-2])
+        return "".join("X" if i in hide else ch for i, ch in enumerate(p))
+
+    for cid, r in plain.items():
+        m = masked[cid]
+        assert m["full_name"] == (None if r["full_name"] is None else r["full_name"][:1] + "***")
+        assert m["phone"] == phone(r["phone"]), (r["phone"], m["phone"])
+        assert (m["city"], m["kyc_level"], m["current_since"]) == (r["city"], r["kyc_level"], r["current_since"])
