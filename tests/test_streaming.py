@@ -198,3 +198,18 @@ def test_restatement_rewrites_only_touched_days(spark, tmp_path):
     stored = spark.read.parquet(dest)
     assert stored.filter(F.col("event_date") == F.lit(gone_day)).count() == 0
     assert sorted(stored.collect(), key=repr) == sorted(daily_kpis(kept).select(*stored.columns).collect(), key=repr)
+
+
+def test_expectations_are_observed_per_batch(spark, tmp_path):
+    rows = feed_rows()
+    landing, silver, quar, exp, ckpt = (str(tmp_path / n) for n in ("landing", "silver", "q", "exp", "ckpt"))
+    for day in (1, 2, 3):
+        land(spark, [r for r in rows if r[0].startswith(f"transactions_{day:05d}")], landing)
+        run_available(stream_payments(spark, landing, silver, quar, ckpt, expectations=exp))
+    log = spark.read.parquet(exp)
+    per_rule = {r["rule"]: r["n_fail"] for r in log.groupBy("rule").agg(F.sum("n_fail").alias("n_fail")).collect()}
+    lines = [r for r in rows if r[0][13:18] in ("00001", "00002", "00003")]
+    tagged = tagged_payments(spark.createDataFrame(lines, PAYMENT_LINES_SCHEMA))
+    assert per_rule["ligne_json_illisible"] == tagged.filter(F.array_contains("rejection_reasons", "ligne_json_illisible")).count()
+    assert per_rule["amount_invalide"] == 3
+    assert log.select("_batch").distinct().count() == 3
