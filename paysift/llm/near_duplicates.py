@@ -6,12 +6,12 @@ The space is therefore first cut into regions so small in one part of it that
 no other point fits within the radius (``shingles.region_keys``); documents
 close to a border are replicated to both sides. Every linked pair shares a region.
 
-A region is then joined around pivots. All its documents are measured against a
-pivot; those within the radius link to it. Two others can only link when their
-distances to the pivot differ by no more than the radius (triangle inequality),
-so each document outside becomes a pivot for that window of the region alone.
-Regions too large for one task are measured against their pivot by a distributed
-join, lose what the inequality rules out, and are cut again by other cells.
+A region is then joined around pivots. A distributed join measures all its
+documents against the first pivot; those within the radius link to it. By the
+triangle inequality two others can only link when their distances to the pivot
+differ by no more than the radius, which settles most regions. In the rest each
+document outside becomes a pivot for that window of the region alone, in one
+task; a region too large for that is cut again by other cells first.
 
 Each region returns a spanning forest of its links, never all its pairs.
 """
@@ -93,50 +93,59 @@ def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent:
 
     links, seed = None, 0
     while True:
-        regions = members.groupBy("region").agg(
-            F.count("*").alias("n"),
-            F.sum("n_shingles").alias("weight"),
-            F.min("doc_id").alias("pivot"),
-            F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
-        )
-        alike = regions.filter("n > 1").groupBy("n", "weight", "pivot", "who").agg(F.min("region").alias("region"))
-        distinct = settled(alike.select("region", "weight", "pivot"))
-        small = members.join(distinct.filter(F.col("weight") <= region_shingles), "region").join(sets, "doc_id")
-        found = small.groupBy("region").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")).select("members").mapInArrow(per_batch(join_regions), f"a {id_type}, b {id_type}")
+        found, members = measured_regions(members, sets, percent)
         links = found if links is None else links.union(found)
-        large = distinct.filter(F.col("weight") > region_shingles)
+        regions = settled(distinct_regions(members))
+        small = members.join(regions.filter(F.col("weight") <= region_shingles), "region").join(sets, "doc_id")
+        whole = small.groupBy("region").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
+        links = links.union(whole.select("members").mapInArrow(per_batch(join_regions), f"a {id_type}, b {id_type}"))
+        large = regions.filter(F.col("weight") > region_shingles).select("region")
         if large.isEmpty():
             return links
         seed += 1
-        more, members = split_regions(members.join(large, "region"), sets, percent, seed)
-        links = links.union(more)
+        members = cut_regions(members.join(large, "region"), sets, percent, seed)
+
+
+def distinct_regions(members: DataFrame) -> DataFrame:
+    """``region``, ``weight`` (shingles) and ``pivot`` of the regions of two or more; one of those with the same members."""
+    regions = members.groupBy("region").agg(
+        F.count("*").alias("n"),
+        F.sum("n_shingles").alias("weight"),
+        F.min("doc_id").alias("pivot"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
+    )
+    return regions.filter("n > 1").groupBy("n", "weight", "pivot", "who").agg(F.min("region").alias("region")).select("region", "weight", "pivot")
 
 
-def split_regions(members: DataFrame, sets: DataFrame, percent: int, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Measure large regions against their pivots; return the links and the members of smaller regions.
+def measured_regions(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Measure every region's documents against its pivot; return the links and who still needs comparing.
 
-    What stays are the documents outside the pivot's radius and those inside
-    that could still reach one of them.
+    These are the documents outside the pivot's radius, and those inside that
+    could by the triangle inequality reach one of them.
     """
+    placed = settled(members.join(distinct_regions(members).select("region", "pivot"), "region").filter("pivot <> doc_id"))
     pivots = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("of"))
-    pairs = members.select("pivot", "doc_id").filter("pivot <> doc_id").distinct()
     common = F.size(F.array_intersect("shingles", "of"))
     union = F.size("shingles") + F.size("of") - common
-    measured = settled(
-        pairs.join(pivots, "pivot").join(sets, "doc_id").select("pivot", "doc_id", (100 * common >= percent * union).alias("linked"), (1 - common / union).alias("distance"))
-    )
-    placed = members.join(measured, ["pivot", "doc_id"])
-    outside = placed.filter("NOT linked").groupBy("region").agg(F.min("distance").alias("nearest"))
-    left = placed.join(outside, "region").filter(F.col("distance") >= F.col("nearest") - (1 - percent / 100 + 1e-9))
+    pairs = placed.select("pivot", "doc_id").distinct().join(pivots, "pivot").join(sets, "doc_id")
+    measured = settled(pairs.select("pivot", "doc_id", (100 * common >= percent * union).alias("linked"), (1 - common / union).alias("distance")))
+    known = placed.join(measured, ["pivot", "doc_id"])
+    outside = known.filter("NOT linked").groupBy("region").agg(F.min("distance").alias("nearest"))
+    left = known.join(outside, "region").filter(F.col("distance") >= F.col("nearest") - (1 - percent / 100 + 1e-9))
+    links = measured.filter("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    return links, settled(left.select("region", "doc_id", "n_shingles"))
+
+
+def cut_regions(members: DataFrame, sets: DataFrame, percent: int, seed: int) -> DataFrame:
+    """The members of large regions in the smaller regions that another choice of cells cuts them into."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys = [region_keys(np.array(s, np.int64).view(np.uint64), percent, seed) for s in batch["shingles"].to_pylist()]
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "cells"])
 
-    cells = sets.join(left.select("doc_id").distinct(), "doc_id").mapInArrow(per_batch(cut), f"doc_id {type_of(sets, 'doc_id')}, cells array<long>")
-    smaller = left.join(cells, "doc_id").select("doc_id", "n_shingles", F.col("region").alias("within"), F.explode("cells").alias("cell"))
-    members = smaller.select("doc_id", "n_shingles", F.xxhash64("within", "cell").alias("region"))
-    return measured.filter("linked").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), settled(members)
+    cells = sets.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(per_batch(cut), f"doc_id {type_of(sets, 'doc_id')}, cells array<long>")
+    smaller = members.join(cells, "doc_id").select("doc_id", "n_shingles", "region", F.explode("cells").alias("cell"))
+    return settled(smaller.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "n_shingles"))
 
 
 def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 90, region_shingles: int = REGION_SHINGLES) -> DataFrame:

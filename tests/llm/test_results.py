@@ -176,3 +176,11 @@ def test_encoded_documents(spark, folder, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = rows(jobs.encoded_documents(spark, folder))
     assert {i: list(r.pieces) for i, r in found.items()} == {i: model.encode(t) for i, t in texts.items()}
+
+
+def test_regions_too_large_for_a_task_are_cut_again(spark, folder, texts):
+    from paysift.llm.near_duplicates import near_duplicate_classes
+
+    found = near_duplicate_classes(jobs.documents(spark, folder), width=3, percent=90, region_shingles=1000)
+    sets = {i: shingles(t, 3) for i, t in sorted(texts.items())}
+    assert {i: r.component_id for i, r in rows(found).items()} == classes(sets, 90)
