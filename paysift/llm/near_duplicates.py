@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.common import per_batch, settled, texts_of, type_of
+from paysift.llm.common import likely_in, per_batch, settled, texts_of, type_of
 from paysift.llm.components import connected_components
 from paysift.llm.shingles import region_keys, set_key, shingle_set
 
@@ -67,15 +67,15 @@ def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent:
     """Links ``a``, ``b`` between documents with different shingle sets, enough to connect every class."""
     id_type = type_of(docs, "doc_id")
     members = facts.select("doc_id", "n_shingles", F.explode("regions").alias("region"))
-    shared = members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region")
-    members = settled(members.join(shared, "region"))
+    shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
+    members = settled(likely_in(members, "region", shared).join(shared, "region"))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width).view(np.int64) for t in texts_of(batch)]
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     active = members.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(active.hint("shuffle_hash"), "doc_id")
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", active).join(active.hint("shuffle_hash"), "doc_id")
     sets = settled(texts.mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>").dropDuplicates(["doc_id"]))
 
     def join_regions(batch: pa.RecordBatch) -> pa.RecordBatch:
