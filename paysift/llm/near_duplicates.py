@@ -28,7 +28,7 @@ from paysift.llm.components import connected_components
 from paysift.llm.shingles import region_keys, set_key, shingle_set
 
 #: Shingles of all members together up to which one task joins a region.
-REGION_SHINGLES = 4_000_000
+REGION_SHINGLES = 1_000_000
 
 
 def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -91,19 +91,30 @@ def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent:
             b += [ids[j].as_py() for _, j in found]
         return pa.RecordBatch.from_arrays([pa.array(a, batch["members"].type.value_type.field("doc_id").type), pa.array(b, batch["members"].type.value_type.field("doc_id").type)], ["a", "b"])
 
+    def joined(groups: DataFrame) -> DataFrame:
+        """Links within groups small enough for a task; ``groups`` has ``group`` and ``doc_id``."""
+        whole = groups.join(sets, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
+        return whole.select("members").mapInArrow(per_batch(join_regions), f"a {id_type}, b {id_type}")
+
     links, seed = None, 0
     while True:
         found, members = measured_regions(members, sets, percent)
         links = found if links is None else links.union(found)
         regions = settled(distinct_regions(members))
-        small = members.join(regions.filter(F.col("weight") <= region_shingles), "region").join(sets, "doc_id")
-        whole = small.groupBy("region").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
-        links = links.union(whole.select("members").mapInArrow(per_batch(join_regions), f"a {id_type}, b {id_type}"))
-        large = regions.filter(F.col("weight") > region_shingles).select("region")
+        members = members.join(regions, "region")
+        # Regions of one family of texts overlap; joined as a whole, each set is sent only once.
+        families = connected_components(members.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")))
+        members = settled(members.join(families.withColumnRenamed("id", "doc_id"), "doc_id"))
+        sizes = members.select("component", "doc_id", "n_shingles").distinct().groupBy("component").agg(F.sum("n_shingles").alias("family_weight"))
+        members = members.join(sizes, "component")
+        family, region = F.col("family_weight") <= region_shingles, F.col("weight") <= region_shingles
+        links = links.union(joined(members.filter(family).select(F.col("component").alias("group"), "doc_id").distinct()))
+        links = links.union(joined(members.filter(~family & region).select(F.col("region").alias("group"), "doc_id")))
+        large = members.filter(~family & ~region)
         if large.isEmpty():
             return links
         seed += 1
-        members = cut_regions(members.join(large, "region"), sets, percent, seed)
+        members = cut_regions(large, sets, percent, seed)
 
 
 def distinct_regions(members: DataFrame) -> DataFrame:
