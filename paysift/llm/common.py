@@ -34,19 +34,32 @@ def ascii_lower(text: Column) -> Column:
     return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
-def likely_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
-    """The rows of ``df`` whose ``column`` may be among those of ``values``.
+def with_likely(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """``df`` with ``likely``: false where ``column`` is surely not among the ``values`` of that name.
 
-    A cheap filter before a join that would shuffle all of ``df``: it keeps every
-    match and lets few others pass. It broadcasts a bitmap of 2**24 hash buckets,
-    at most 262,144 rows of 64 bits however large the tables are.
+    This spares a join that would shuffle all of ``df`` for a few matches. It
+    broadcasts a bitmap of 2**24 hash buckets, at most 262,144 rows of 64 bits
+    however large the tables are.
     """
     bucket = F.pmod(F.xxhash64(column), F.lit(1 << 24))
-    word, bit = F.shiftright(bucket, 6).alias("bitmap_word"), bucket.bitwiseAND(63).cast("int")
-    ones = values.select(word, F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("one"))
-    bitmap = ones.groupBy("bitmap_word").agg(F.bit_or("one").alias("bitmap"))
-    marked = df.withColumn("bitmap_bucket", bucket).join(F.broadcast(bitmap), F.shiftright("bitmap_bucket", 6) == F.col("bitmap_word"))
-    return marked.filter(F.getbit("bitmap", F.col("bitmap_bucket").bitwiseAND(63).cast("int")) == 1).select(*df.columns)
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bucket.bitwiseAND(63).cast("int"))
+    ones = values.select(F.shiftright(bucket, 6).alias("bitmap_word"), one.alias("one"))
+    bitmap = F.broadcast(ones.groupBy("bitmap_word").agg(F.bit_or("one").alias("bitmap")))
+    marked = df.withColumn("bitmap_bucket", bucket).join(bitmap, F.shiftright("bitmap_bucket", 6) == F.col("bitmap_word"), "left")
+    hit = F.getbit("bitmap", F.col("bitmap_bucket").bitwiseAND(63).cast("int")) == 1
+    return marked.select(*df.columns, F.coalesce(hit, F.lit(False)).alias("likely"))
+
+
+def likely_in(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is among ``values``, and a few others."""
+    return with_likely(df, column, values).filter("likely").drop("likely")
+
+
+def absent_from(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """An anti-join that shuffles only the rows that may have a match."""
+    marked = with_likely(df, column, values)
+    doubtful = marked.filter("likely").join(values.select(column), column, "left_anti")
+    return marked.filter("NOT likely").select(*df.columns).union(doubtful.select(*df.columns))
 
 
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.common import likely_in, per_batch, settled, texts_of, type_of
+from paysift.llm.common import absent_from, likely_in, per_batch, settled, texts_of, type_of
 from paysift.llm.components import connected_components
 from paysift.llm.shingles import region_keys, set_key, shingle_set
 
@@ -196,4 +196,5 @@ def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 90) -> Dat
     """``docs`` without near duplicates: the document with the smallest ``doc_id`` of each class stays."""
     classes = near_duplicate_classes(docs, width, percent)
     gone = classes.filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(gone.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
+    return absent_from(whole, "doc_id", settled(gone)).select("doc.*")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysift.llm.common import per_batch, settled
+from paysift.llm.common import absent_from, per_batch, settled
 
 #: Kind, pattern, and the least length of the pattern's last group (or of the whole match).
 RULES = [
@@ -54,14 +54,15 @@ def scan_blobs(versions: DataFrame, ledger: DataFrame | None = None) -> tuple[Da
     known = ledger.filter(F.col("rules") == RULES_VERSION).select("blob", "findings")
     texts = versions.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     paths = settled(texts.select("doc_id", F.sha2("text", 256).alias("blob")))
-    unseen = paths.join(known, "blob", "left_anti").groupBy("blob").agg(F.min("doc_id").alias("doc_id"))
+    unseen = paths.join(known, "blob", "left_anti").groupBy("blob").agg(F.min("doc_id").alias("doc_id")).select("doc_id")
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [[{"kind": k, "start": a, "end": b} for k, a, b in find_secrets(t)] for t in batch["text"].to_pylist()]
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.RecordBatch.from_arrays([batch["blob"], pa.array(found, kind)], ["blob", "findings"])
 
-    to_scan = texts.join(unseen.hint("shuffle_hash"), "doc_id").select("blob", "text")
+    others = settled(paths.join(unseen, "doc_id", "left_anti").select("doc_id"))
+    to_scan = absent_from(texts, "doc_id", others).select(F.sha2("text", 256).alias("blob"), "text")
     scanned = settled(to_scan.mapInArrow(per_batch(scan), "blob string, findings array<struct<kind:string,start:int,end:int>>").dropDuplicates(["blob"]))
     findings = known.unionByName(scanned).filter(F.size("findings") > 0)
     per_path = paths.join(findings, "blob", "left").withColumn("findings", F.coalesce("findings", F.array().cast("array<struct<kind:string,start:int,end:int>>")))
