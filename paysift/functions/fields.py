@@ -29,14 +29,25 @@ PAYMENT_FIELDS = (
 FIELD_MAP = "map<string,string>"
 
 
-def parse_fields(line: Column) -> Column:
-    """Top-level fields of a line as ``map<string,string>``; NULL when the line is not one object.
+# Closes the list that a line is put into; no feed writes it.
+END_MARK = "\u241e end of line \u241e"
+
+
+def is_one_object(line: Column) -> Column:
+    """Whether the whole line is one JSON object in strict syntax.
 
-    ``from_json`` stops after the first complete value, so a line must also end
-    with the object's closing brace to count.
+    Parsers stop after the first complete value. The line is therefore read as
+    the first item of a list that a mark closes: anything after the object
+    breaks the list or moves the mark.
     """
-    parsed = F.from_json(line, FIELD_MAP)
-    return F.when(F.rtrim(line).endswith("}"), parsed)
+    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')))
+    closed = F.try_variant_get(listed, "$[1]", "string") == END_MARK
+    return F.coalesce(closed & F.ltrim(F.regexp_replace(line, r"^[\t\r\n ]+", "")).startswith("{"), F.lit(False))
+
+
+def parse_fields(line: Column) -> Column:
+    """Top-level fields of a line as ``map<string,string>``; NULL when the line is not one object."""
+    return F.when(is_one_object(line), F.from_json(line, FIELD_MAP))
 
 
 def field_text(fields: Column, name: str) -> Column:

@@ -9,7 +9,7 @@ AMOUNT_TYPE = "decimal(12,2)"
 
 # A payment time: yyyy-mm-dd, optionally T or space and hh:mm, optional seconds
 # and fraction, then an optional Z or +hh:mm / -hh:mm offset.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def amount_value(text: Column) -> Column:

@@ -19,7 +19,7 @@ the same key partitioning (one shuffle):
 
 Those windows hold all events of one key in one task. When a key has more
 events than a task should hold, ``scd2_history_split`` computes the same
-versions from global ranks and equi-joins instead; ``scd2_history_adaptive``
+versions from global ranks and equi-joins instead; ``scd2_history``
 measures the busiest key and picks the plan.
 """
 
@@ -130,6 +130,22 @@ def scd2_history(
     )
 
 
+def version_order(history: DataFrame) -> list[Column]:
+    """Order of one key's versions.
+
+    ``start_seq`` may repeat; of such versions the one closed first came first,
+    then the attributes decide as they do for events.
+    """
+    ties = [c for c in ("valid_from", "valid_to") if c in history.columns]
+    attributes = [c for c in CUSTOMER_ATTRIBUTES if c in history.columns]
+    return [
+        F.col("start_seq").asc(),
+        F.col("end_seq").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ties],
+        *[F.col(c).asc_nulls_first() for c in attributes],
+    ]
+
+
 def scd2_current(history: DataFrame) -> DataFrame:
     """Open versions without bounds; deleted keys have none."""
     return history.filter(F.col("end_seq").isNull()).select(
@@ -167,7 +183,7 @@ def cdc_latest_state(
 
 def scd2_violations(history: DataFrame, keys: Sequence[str] = ("customer_id",)) -> DataFrame:
     """Keys whose versions overlap (by seq) or that have several open versions."""
-    w = Window.partitionBy(*keys).orderBy("start_seq")
+    w = Window.partitionBy(*keys).orderBy(*version_order(history))
     nxt = F.lead("start_seq").over(w)
     overlap = nxt.isNotNull() & (F.col("end_seq").isNull() | (nxt < F.col("end_seq")))
     flagged = history.withColumn("_overlap", overlap)
@@ -180,7 +196,7 @@ def scd2_violations(history: DataFrame, keys: Sequence[str] = ("customer_id",))
 
 def moved_versions(history: DataFrame, column: str = "city") -> DataFrame:
     """Consecutive versions of one key whose ``column`` differs (NULL-safe, exact)."""
-    w = Window.partitionBy("customer_id").orderBy("start_seq")
+    w = Window.partitionBy("customer_id").orderBy(*version_order(history))
     prev = F.lag(column).over(w)
     has_prev = F.lag("start_seq").over(w).isNotNull()
     return (
@@ -202,135 +218,3 @@ def as_of(history: DataFrame, at) -> DataFrame:
     ts = F.lit(at).cast("timestamp")
     valid = (F.col("valid_from") <= ts) & (F.col("valid_to").isNull() | (ts < F.col("valid_to")))
     return history.filter(valid).select("customer_id", *CUSTOMER_ATTRIBUTES, "start_seq")
-
-
-# Largest number of change events of one key that the single-window plan may
-# hand to one task; above it the split plan below is used.
-HOT_KEY_EVENTS = 5_000_000
-
-
-def _order_cols(sequence_by: str, attributes: Sequence[str]) -> list[str]:
-    return ["_k0", sequence_by, "_op_rank", *attributes, "changed_at", "source_file", "landed_at"]
-
-
-def scd2_history_split(
-    changes: DataFrame,
-    key: str = "customer_id",
-    sequence_by: str = "seq",
-    attributes: Sequence[str] = CUSTOMER_ATTRIBUTES,
-    delete_op: str = "DELETE",
-    block_rows: int = 1_000_000,
-) -> DataFrame:
-    """The same history as ``scd2_history``, with no step that gathers one key in one task.
-
-    Events get global ranks in history order (range-partitioned sort), so a
-    key's events are consecutive ranks. The previous event and the next kept
-    event are then equi-joins on rank +/- 1, which spread evenly whatever the
-    key. The running maximum of ``changed_at`` is computed per block of
-    ``block_rows`` ranks and carried across blocks through a table of one row
-    per (key, block).
-    """
-    from paysift.operators.ranking import global_rank
-
-    attrs = list(attributes)
-    ev = changes.withColumn("_k0", F.col(key)).withColumn("_op_rank", op_rank(F.col("op")))
-    order = [F.col(c).asc_nulls_first() for c in _order_cols(sequence_by, attrs)]
-    ranked = global_rank(ev, order, "_r")
-
-    prev = ranked.select(
-        (F.col("_r") + 1).alias("_r"),
-        F.col(key).alias("_p_key"),
-        (F.col("op") == F.lit(delete_op)).alias("_p_delete"),
-        *[F.col(a).alias(f"_p_{a}") for a in attrs],
-    )
-    with_prev = ranked.join(prev, on="_r", how="left")
-    has_prev = F.col("_p_key").isNotNull() & (F.col("_p_key") == F.col(key))
-    same = F.lit(True)
-    for a in attrs:
-        same = same & F.col(a).eqNullSafe(F.col(f"_p_{a}"))
-    is_delete = F.col("op") == F.lit(delete_op)
-    kept = with_prev.filter(
-        F.when(is_delete, has_prev & ~F.col("_p_delete")).otherwise(~has_prev | F.col("_p_delete") | ~same)
-    ).select(*ev.columns)
-
-    k = global_rank(kept, order, "_kr").withColumn("_block", F.floor(F.col("_kr") / F.lit(block_rows)).cast("long"))
-    local = Window.partitionBy(key, "_block").orderBy("_kr").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    k = k.withColumn("_local_max", F.max("changed_at").over(local))
-    per_block = k.groupBy(key, "_block").agg(F.max("changed_at").alias("_block_max"))
-    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.withColumn("_carry", F.max("_block_max").over(earlier)).select(key, "_block", "_carry")
-    k = k.join(carry, on=[key, "_block"], how="left").withColumn(
-        "valid_from", F.greatest(F.col("_local_max"), F.col("_carry"))
-    )
-
-    nxt = k.select(
-        (F.col("_kr") - 1).alias("_kr"),
-        F.col(key).alias("_n_key"),
-        F.col(sequence_by).alias("_n_seq"),
-        F.col("valid_from").alias("_n_from"),
-    )
-    joined = k.join(nxt, on="_kr", how="left")
-    follows = F.col("_n_key").isNotNull() & (F.col("_n_key") == F.col(key))
-    out = joined.filter(F.col("op") != F.lit(delete_op)).select(
-        key,
-        *attrs,
-        F.col(sequence_by).alias("start_seq"),
-        F.when(follows, F.col("_n_seq")).alias("end_seq"),
-        "valid_from",
-        F.when(follows, F.col("_n_from")).alias("valid_to"),
-    )
-    return out
-
-
-def largest_key_count(changes: DataFrame, key: str = "customer_id") -> int:
-    """Events of the busiest key (a partial aggregate; one number reaches the driver)."""
-    row = changes.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).collect()[0]
-    return int(row["m"] or 0)
-
-
-def scd2_history_adaptive(changes: DataFrame, hot_key_events: int = HOT_KEY_EVENTS, **kwargs) -> DataFrame:
-    """``scd2_history`` when every key fits one task, ``scd2_history_split`` otherwise."""
-    if largest_key_count(changes) > hot_key_events:
-        return scd2_history_split(changes, **kwargs)
-    return scd2_history(changes)
-
-
-def moved_versions_split(history: DataFrame, column: str = "city") -> DataFrame:
-    """``moved_versions`` through rank equi-joins instead of a key window."""
-    from paysift.operators.ranking import with_neighbour
-
-    order = [F.col("customer_id").asc(), F.col("start_seq").asc()]
-    nb = with_neighbour(history, "customer_id", order, [column], offset=-1)
-    return nb.filter(F.col("_nb_exists") & ~F.col(column).eqNullSafe(F.col(f"_nb_{column}"))).select(
-        "customer_id",
-        F.col("start_seq").alias("moved_seq"),
-        F.col(f"_nb_{column}").alias(f"from_{column}"),
-        F.col(column).alias(f"to_{column}"),
-        F.col("valid_from").alias("moved_at"),
-    )
-
-
-def scd2_violations_split(history: DataFrame, key: str = "customer_id") -> DataFrame:
-    """``scd2_violations`` through rank equi-joins instead of a key window."""
-    from paysift.operators.ranking import with_neighbour
-
-    order = [F.col(key).asc(), F.col("start_seq").asc()]
-    nb = with_neighbour(history, key, order, ["start_seq"], offset=1)
-    overlap = F.col("_nb_exists") & (F.col("end_seq").isNull() | (F.col("_nb_start_seq") < F.col("end_seq")))
-    agg = nb.groupBy(key).agg(
-        F.count_if(overlap).alias("n_overlaps"),
-        F.count_if(F.col("end_seq").isNull()).alias("n_open"),
-    )
-    return agg.filter((F.col("n_overlaps") > 0) | (F.col("n_open") > 1))
-
-
-def moved_versions_adaptive(history: DataFrame, column: str = "city", hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
-    if largest_key_count(history) > hot_key_events:
-        return moved_versions_split(history, column)
-    return moved_versions(history, column)
-
-
-def scd2_violations_adaptive(history: DataFrame, hot_key_events: int = HOT_KEY_EVENTS) -> DataFrame:
-    if largest_key_count(history) > hot_key_events:
-        return scd2_violations_split(history)
-    return scd2_violations(history)

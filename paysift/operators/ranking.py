@@ -14,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysift.session import shared_dir
+
 
 def global_rank(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order_by`` order (ties broken arbitrarily)."""
-    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id())
+    # Sampling may draw other boundaries each time, so the ranges are stored before both uses.
+    shared_dir(df.sparkSession)
+    ordered = df.orderBy(*order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ordered.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -29,33 +33,3 @@ def global_rank(df: DataFrame, order_by: Sequence[Column], name: str = "rank") -
     ).select("_part", "_offset")
     ranked = local.join(F.broadcast(offsets), on="_part", how="inner")
     return ranked.withColumn(name, F.col("_offset") + F.col("_local")).drop("_part", "_local", "_offset")
-
-
-def with_neighbour(
-    df: DataFrame,
-    key: str,
-    order_by: Sequence[Column],
-    columns: Sequence[str],
-    offset: int = -1,
-    prefix: str = "_nb_",
-) -> DataFrame:
-    """Add the ``columns`` of the row ``offset`` places away in ``order_by`` order within ``key``.
-
-    The key-window equivalent of ``lag``/``lead``, computed from global ranks
-    and an equi-join on rank, so no key is ever gathered in one task. Columns
-    are NULL where the neighbour does not exist or belongs to another key;
-    ``order_by`` must start with ``key``.
-    """
-    ranked = global_rank(df, order_by, "_gr")
-    other = ranked.select(
-        (F.col("_gr") - F.lit(offset)).alias("_gr"),
-        F.col(key).alias(f"{prefix}{key}"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in columns],
-    )
-    joined = ranked.join(other, on="_gr", how="left")
-    same = F.col(f"{prefix}{key}") == F.col(key)
-    return joined.select(
-        *df.columns,
-        F.coalesce(same, F.lit(False)).alias(f"{prefix}exists"),
-        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in columns],
-    )

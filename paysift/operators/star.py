@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.parsing import date_key, utc_date
-from paysift.operators.history import HISTORY_COLUMNS
+from paysift.operators.history import HISTORY_COLUMNS, version_order
 from paysift.operators.joins import UNKNOWN_MERCHANT_KEY, UNKNOWN_MERCHANT_NAME, point_in_time_join
 
 FACT_COLUMNS = (
@@ -24,15 +24,19 @@ FACT_COLUMNS = (
 )
 
 
-def customer_sk(customer_id, start_seq):
-    """Stable text key of a customer version: the same on every rebuild."""
-    return F.md5(F.concat_ws("/", customer_id, start_seq.cast("string")))
+def with_customer_sk(history: DataFrame) -> DataFrame:
+    """Add ``customer_sk``, a stable text key per version: the same on every rebuild.
+
+    Versions may share a ``start_seq``; their place among those is part of the key.
+    """
+    place = F.row_number().over(Window.partitionBy("customer_id", "start_seq").orderBy(*version_order(history)))
+    return history.withColumn("customer_sk", F.md5(F.concat_ws("/", "customer_id", F.col("start_seq").cast("string"), place.cast("string"))))
 
 
 def dim_customer(history: DataFrame) -> DataFrame:
     """One row per version with a surrogate key, its bounds and ``is_current``."""
-    return history.select(
-        customer_sk(F.col("customer_id"), F.col("start_seq")).alias("customer_sk"),
+    return with_customer_sk(history).select(
+        "customer_sk",
         *HISTORY_COLUMNS,
         F.col("end_seq").isNull().alias("is_current"),
     )
@@ -79,15 +83,13 @@ def dim_date(tx: DataFrame) -> DataFrame:
 
 def fact_transactions(tx: DataFrame, history: DataFrame, merchants_dim: DataFrame) -> DataFrame:
     """One row per Silver payment, keyed to its customer version, merchant member and day."""
-    with_v = point_in_time_join(tx, history, "customer_id", "event_ts")
+    with_v = point_in_time_join(tx, with_customer_sk(history), "customer_id", "event_ts")
     listed = merchants_dim.select("merchant_id").distinct().withColumn("_listed", F.lit(True))
     joined = with_v.join(listed, on="merchant_id", how="left")
     return joined.select(
         "transaction_id",
         "customer_id",
-        F.when(F.col("v_start_seq").isNotNull(), customer_sk(F.col("customer_id"), F.col("v_start_seq"))).alias(
-            "customer_sk"
-        ),
+        F.col("v_customer_sk").alias("customer_sk"),
         F.when(F.col("_listed"), F.col("merchant_id")).otherwise(F.lit(UNKNOWN_MERCHANT_KEY)).alias("merchant_key"),
         date_key(utc_date(F.col("event_ts"))).alias("date_key"),
         "event_ts",

@@ -43,7 +43,7 @@ def silver_vs_gold_revenue_check(spark: SparkSession, root: str) -> DataFrame:
     Silver is stored once and every Gold table is derived from the stored copy.
     """
     tx = materialize(S.silver_transactions_df(spark, root), "silver")
-    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history(feeds.customer_cdc(spark, root))
     merchants = S.silver_merchants_df(feeds.merchant_feed(spark, root))
     success = F.col("status") == "SUCCESS"
     silver = tx.groupBy("currency").agg(
@@ -60,13 +60,13 @@ def silver_vs_gold_revenue_check(spark: SparkSession, root: str) -> DataFrame:
     )
     customer = (
         G.customer_360(tx, hist)
-        .filter(F.col("currency").isNotNull())
+        .filter(F.col("first_transaction_at").isNotNull())
         .groupBy("currency")
         .agg(F.sum("revenue").alias("customer_revenue"))
     )
     out = silver
     for part in (daily, merchant, fact, customer):
-        out = out.join(part, on="currency", how="left")
+        out = out.join(part.withColumnRenamed("currency", "_of"), F.col("currency").eqNullSafe(F.col("_of")), "left").drop("_of")
     consistent = (
         F.col("daily_revenue").eqNullSafe(F.col("silver_revenue"))
         & F.col("merchant_revenue").eqNullSafe(F.col("silver_revenue"))

@@ -139,7 +139,7 @@ def gold_merchant_performance(spark: SparkSession, root: str) -> DataFrame:
 def gold_customer_360(spark: SparkSession, root: str) -> DataFrame:
     """Current customers with their payment metrics per currency, stored."""
     tx = S.silver_transactions_df(spark, root)
-    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history(feeds.customer_cdc(spark, root))
     dest = f"{warehouse_dir(spark, root)}/gold_customer_360"
     return store_and_reload(spark, customer_360(tx, hist), dest)
 
@@ -158,7 +158,7 @@ def top_merchants_by_revenue(spark: SparkSession, root: str) -> DataFrame:
 def point_in_time_customer(spark: SparkSession, root: str) -> DataFrame:
     """Each clean payment with the customer's city and level at payment time."""
     tx = materialize(S.silver_transactions_df(spark, root).select("transaction_id", "customer_id", "event_ts"), "silver")
-    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history(feeds.customer_cdc(spark, root))
     joined = with_version(tx, hist)
     return joined.select(
         "transaction_id",
@@ -173,14 +173,14 @@ def point_in_time_customer(spark: SparkSession, root: str) -> DataFrame:
 def city_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Daily metrics per customer city at payment time and currency."""
     tx = materialize(S.silver_transactions_df(spark, root), "silver")
-    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history(feeds.customer_cdc(spark, root))
     return city_daily(with_version(tx, hist))
 
 
 def kyc_level_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Metrics per KYC level at payment time and currency, with distinct customers."""
     tx = materialize(S.silver_transactions_df(spark, root), "silver")
-    hist = H.scd2_history_adaptive(feeds.customer_cdc(spark, root))
+    hist = H.scd2_history(feeds.customer_cdc(spark, root))
     return kyc_level_revenue_df(with_version(tx, hist))
 
 
@@ -211,3 +211,22 @@ def merchant_category_daily(spark: SparkSession, root: str) -> DataFrame:
         "category", "event_date", "currency", "nb_transactions", "nb_success", "nb_failed", "revenue",
         avg.alias("avg_basket"), failure_rate(F.col("nb_failed"), F.col("nb_transactions")).alias("failure_rate"),
     )
+
+
+def first_payment_lag(tx: DataFrame, history: DataFrame) -> DataFrame:
+    """Per customer the hours from account creation to the first successful payment.
+
+    The creation time is that of the customer's first version; deleted customers
+    count too. The lag is negative when the payment came first and NULL when
+    either time is missing.
+    """
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*H.version_order(history)))
+    created = history.withColumn("_place", place).filter("_place = 1").select("customer_id", "created_at")
+    paid = tx.filter(F.col("status") == "SUCCESS").groupBy("customer_id").agg(F.min("event_ts").alias("first_payment_at"))
+    lag = (F.unix_micros("first_payment_at") - F.unix_micros("created_at")) / 3_600_000_000
+    return created.join(paid, "customer_id", "left").withColumn("lag_hours", lag)
+
+
+def customer_first_payment_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Time from account creation to first successful payment per customer."""
+    return first_payment_lag(S.silver_transactions_df(spark, root), H.scd2_history(feeds.customer_cdc(spark, root)))

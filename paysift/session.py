@@ -39,7 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def warehouse_dir(spark: SparkSession, feed_root: str) -> str:
     """Stable folder for the tables built from one feed root; reruns replace them."""
-    digest = hashlib.sha1(os.path.abspath(feed_root).encode("utf-8")).hexdigest()[:12]
+    root = feed_root if ":" in feed_root.split("/")[0] else os.path.abspath(feed_root)
+    digest = hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
     return f"{shared_dir(spark)}/paysift-warehouse/{digest}"
 
 

@@ -89,21 +89,8 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def payment_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The payment lines, spread over the cluster's cores when the scan splits too little.
-
-    Parsing JSON is the costliest step of every payment job. A large feed
-    scans as many splits and is left as is; a feed of a few unsplittable files
-    would otherwise parse on a few cores.
-    """
-    return spread(read_feed(spark, root, PAYMENT_LINES))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """The payment lines; ``spark.sql.files.maxPartitionBytes`` sets how finely they are split for parsing."""
+    return read_feed(spark, root, PAYMENT_LINES)
 
 
 def customer_cdc(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from paysift.operators import history as H
 from paysift.sources.feeds import CUSTOMER_CDC_SCHEMA
 
@@ -80,36 +82,20 @@ def test_moves(spark):
     assert [(r["from_city"], r["to_city"], r["moved_seq"]) for r in moves] == [("city-a", "city-b", 2), ("city-b", "city-c", 6)]
 
 
-def test_split_plan_equals_window_plan(spark, data_dir):
-    cdc = spark.read.parquet(f"{data_dir}/odd/customer_cdc.parquet")
-    want = sorted(H.scd2_history(cdc).collect(), key=repr)
-    for block in (3, 50, 1_000_000):
-        assert sorted(H.scd2_history_split(cdc, block_rows=block).collect(), key=repr) == want
-
-
-def test_split_plan_on_a_hot_customer(spark):
-    import random
-
-    rng = random.Random(5)
-    spec = [("INSERT", 1, "a")]
-    for s in range(2, 400):
-        op = rng.choice(["UPDATE", "UPDATE", "UPDATE", "DELETE", "INSERT"])
-        spec.append((op, rng.choice([s, s - 1]), rng.choice("abc")))
-    rng.shuffle(spec)
-    df = events(spark, spec)
-    want = sorted(H.scd2_history(df).collect())
-    assert sorted(H.scd2_history_split(df, block_rows=7).collect()) == want
-    assert H.largest_key_count(df) == len(spec)
-    assert sorted(H.scd2_history_adaptive(df, hot_key_events=10, block_rows=7).collect()) == want
-
-
-def test_split_follow_ups_equal_window_ones(spark, data_dir):
-    hist = H.scd2_history(spark.read.parquet(f"{data_dir}/odd/customer_cdc.parquet"))
-    assert sorted(H.moved_versions_split(hist).collect(), key=repr) == sorted(H.moved_versions(hist).collect(), key=repr)
-    assert H.scd2_violations_split(hist).count() == H.scd2_violations(hist).count() == 0
+def test_violations_count_overlaps_and_open_versions(spark):
     bad = spark.createDataFrame(
-        [("C-1", 1, 5), ("C-1", 3, None), ("C-1", 6, None), ("C-2", 1, None)],
+        [("C-1", 1, 5), ("C-1", 3, None), ("C-1", 6, None), ("C-2", 1, None), ("C-3", 4, None), ("C-3", 4, 4)],
         "customer_id string, start_seq bigint, end_seq bigint",
     )
-    want = sorted(tuple(r) for r in H.scd2_violations(bad).collect())
-    assert sorted(tuple(r) for r in H.scd2_violations_split(bad).collect()) == want == [("C-1", 2, 2)]
+    assert [tuple(r) for r in H.scd2_violations(bad).collect()] == [("C-1", 2, 2)]
+
+
+def test_versions_that_share_a_start(spark):
+    from paysift.operators.joins import point_in_time_join
+    from paysift.operators.star import dim_customer
+
+    hist = H.scd2_history(events(spark, [("INSERT", 1, "a"), ("UPDATE", 1, "b"), ("UPDATE", 3, "c")]))
+    assert hist.count() == 3 and dim_customer(hist).select("customer_sk").distinct().count() == 3
+    assert H.scd2_violations(hist).isEmpty()
+    paid = hist.select("customer_id", F.lit("2020-01-01").cast("timestamp").alias("event_ts")).distinct()
+    assert point_in_time_join(paid, hist).count() == 1

@@ -46,6 +46,12 @@ def test_global_rank_is_a_permutation_in_order(spark):
     assert all(r["r"] == r["v"] + 1 for r in ranked)
 
 
+def test_global_rank_finds_every_row_of_a_large_table(spark):
+    df = spark.range(0, 1_000_000, 1, 16).select(((F.col("id") * 7919) % 1_000_000).alias("v"), F.repeat(F.lit("x"), 40).alias("payload"))
+    ranked = global_rank(df, [F.col("v").asc()], "r")
+    assert ranked.filter("r = v + 1").select("v", "r").distinct().count() == ranked.count() == 1_000_000
+
+
 def test_masking(spark):
     # Made-up personal data for the test.
     df = spark.createDataFrame([("Ana Diop", "+33 6 12 34 56 78"), (None, None)], "full_name string, phone string")

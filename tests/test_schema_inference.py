@@ -53,3 +53,14 @@ def test_evolved_columns(spark, data_dir):
     wide = profile.evolve_payment_schema(spark, root)
     assert wide.columns[-2:] == ["app_version", "memo"]
     assert wide.filter("app_version IS NOT NULL").count() > 0
+
+
+def test_only_whole_lines_in_strict_syntax_are_objects(spark):
+    from paysift.functions.fields import parse_fields
+
+    # Made-up lines, some of them deliberately broken.
+    good = ['{"a": 1}', ' {"a": {"b": "}"}} ', '{"a": 1}\r', '{"a": "x"}\t', "{}"]
+    bad = ['{"a": 1}{"a": 2}', '{"a": 1} junk}', "{'a': 1}", '{"a": 1', '[{"a": 1}]', '{"a": 1}, {"a": 2}', '{"a": 1}] x', "1", "", "null", None]
+    df = spark.createDataFrame([(x, i < len(good)) for i, x in enumerate(good + bad)], "line string, ok boolean")
+    for r in df.withColumn("m", parse_fields(df["line"])).collect():
+        assert (r["m"] is not None) == r["ok"], r["line"]
