@@ -17,10 +17,8 @@ the same key partitioning (one shuffle):
    kept event's ``valid_from``;
 4. deletes close a version and open none.
 
-Those windows hold all events of one key in one task. When a key has more
-events than a task should hold, ``scd2_history_split`` computes the same
-versions from global ranks and equi-joins instead; ``scd2_history``
-measures the busiest key and picks the plan.
+Those windows hold the events of one key in one task, sorted on disk if need
+be; a customer has a handful of changes. The same plan serves every size.
 """
 
 from __future__ import annotations

@@ -56,6 +56,7 @@ STATEMENTS = {
     "fraud_alert_summary": "fraud_alert_summary.sql",
     "fraud_rule_evaluation": "fraud_rule_evaluation.sql",
     "scd2_violations": "scd2_violations.sql",
+    "customer_first_payment_lag": "customer_first_payment_lag.sql",
 }
 
 # Shared fragments substituted into the statements.

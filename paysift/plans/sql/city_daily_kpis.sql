@@ -1,13 +1,13 @@
 -- Daily metrics per customer city at payment time and currency (DuckDB).
 {customer_history_rows}
-, firsts AS (SELECT customer_id, min(start_seq) AS first_seq FROM history GROUP BY customer_id),
+,
 {payment_fields_tail}
 {silver_rows}
 , v AS (
     SELECT s.*, h.city FROM silver s
-    LEFT JOIN (history JOIN firsts USING (customer_id)) h
+    LEFT JOIN versions h
       ON h.customer_id = s.customer_id
-     AND (h.start_seq = h.first_seq OR h.valid_from <= s.event_ts)
+     AND (h.is_first OR h.valid_from <= s.event_ts)
      AND (h.valid_to IS NULL OR s.event_ts < h.valid_to)
 )
 SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, city, currency,

@@ -36,4 +36,11 @@ WITH ev AS (
     SELECT customer_id, full_name, phone, city, kyc_level, status, created_at,
            seq AS start_seq, end_seq, valid_from, valid_to
     FROM closed WHERE op <> 'DELETE'
+), versions AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY customer_id, start_seq ORDER BY end_seq NULLS LAST, valid_from, valid_to NULLS LAST, full_name NULLS FIRST, phone NULLS FIRST,
+             city NULLS FIRST, kyc_level NULLS FIRST, status NULLS FIRST, created_at NULLS FIRST) AS place,
+        row_number() OVER (PARTITION BY customer_id ORDER BY start_seq, end_seq NULLS LAST, valid_from, valid_to NULLS LAST, full_name NULLS FIRST, phone NULLS FIRST,
+             city NULLS FIRST, kyc_level NULLS FIRST, status NULLS FIRST, created_at NULLS FIRST) = 1 AS is_first
+    FROM history
 )

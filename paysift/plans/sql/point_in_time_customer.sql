@@ -1,11 +1,11 @@
 -- Each Silver payment with the customer version valid at payment time (DuckDB).
 {customer_history_rows}
-, firsts AS (SELECT customer_id, min(start_seq) AS first_seq FROM history GROUP BY customer_id),
+,
 {payment_fields_tail}
 {silver_rows}
 SELECT s.transaction_id, s.customer_id, s.event_ts, h.start_seq AS version_start_seq, h.city, h.kyc_level
 FROM silver s
-LEFT JOIN (history JOIN firsts USING (customer_id)) h
+LEFT JOIN versions h
   ON h.customer_id = s.customer_id
- AND (h.start_seq = h.first_seq OR h.valid_from <= s.event_ts)
+ AND (h.is_first OR h.valid_from <= s.event_ts)
  AND (h.valid_to IS NULL OR s.event_ts < h.valid_to)

@@ -1,5 +1,7 @@
 """Streaming upkeep on small built feeds: rounds, restarts and replayed batches."""
 
+import pytest
+
 import datetime as dt
 import json
 
@@ -165,6 +167,33 @@ def test_refresh_without_new_files_rewrites_nothing(spark, tmp_path):
     assert counts["bronze_transactions"] == len(feed_rows()) and counts["silver_customers"] == 1
 
 
+def test_refresh_that_failed_after_ingestion_is_completed(spark, tmp_path, monkeypatch):
+    from paysift.plans import refresh
+    from paysift.sources.feeds import MERCHANT_FEED_SCHEMA
+
+    landing = {f: str(tmp_path / "landing" / f) for f in ("payment_lines", "customer_cdc", "merchant_feed")}
+    cdc = [("INSERT", 1, T0, "C-0", "N", None, "x", "BASIC", "ACTIVE", T0, "c1.json", T0)]
+    spark.createDataFrame(cdc, CUSTOMER_CDC_SCHEMA).write.mode("append").parquet(landing["customer_cdc"])
+    merchants = [("M-1", "Shop", "eatery", "x", T0, "m1.json", T0)]
+    spark.createDataFrame(merchants, MERCHANT_FEED_SCHEMA).write.mode("append").parquet(landing["merchant_feed"])
+    rows = feed_rows()
+    land(spark, rows[:2], landing["payment_lines"])
+    wh, whole = str(tmp_path / "wh"), str(tmp_path / "whole")
+    refresh.refresh_layers(spark, landing, wh)
+    land(spark, rows[2:], landing["payment_lines"])
+
+    def fail(*_):
+        raise RuntimeError("made to fail after ingestion")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(refresh, "rebuild_from_bronze", fail)
+        with pytest.raises(RuntimeError):
+            refresh.refresh_layers(spark, landing, wh)
+    assert set(refresh.refresh_layers(spark, landing, wh).values()) == {0}
+    refresh.refresh_layers(spark, landing, whole)
+    assert all(r["identical"] for r in refresh.compare_tables(spark, wh, whole).collect())
+
+
 def test_restatement_rewrites_only_touched_days(spark, tmp_path):
     import os
 
