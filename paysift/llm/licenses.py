@@ -81,21 +81,20 @@ def parse_expression(text: str) -> list[str]:
     return out + [x for x in reversed(waiting) if x != "("]
 
 
-def choices(postfix: list[str]) -> set[frozenset[str]]:
-    """The sets of licences that each satisfy the expression; ``with`` makes one licence of two names."""
-    stack: list[set[frozenset[str]]] = []
+def evaluate(postfix: list[str], accepted: set[str] | None = None) -> tuple[set[str], bool]:
+    """The licences named, and whether ``accepted`` ones satisfy the expression; ``with`` joins two names to one."""
+    stack: list[tuple[set[str], bool]] = []
     for token in postfix:
         if token not in PRECEDENCE:
-            stack.append({frozenset([token.lower()])})
-        elif len(stack) > 1:
-            right, left = stack.pop(), stack.pop()
-            if token == "or":
-                stack.append(left | right)
-            elif token == "and":
-                stack.append({a | b for a in left for b in right})
-            else:
-                stack.append({frozenset(f"{x} with {y}" for x in a for y in b) for a in left for b in right})
-    return stack[-1] if stack else set()
+            stack.append(({token.lower()}, token.lower() in (accepted or ())))
+            continue
+        (right, right_ok), (left, left_ok) = stack.pop(), stack.pop()
+        if token == "with":
+            names = {f"{x} with {y}" for x in left for y in right}
+            stack.append((names, names <= (accepted or set())))
+        else:
+            stack.append((left | right, left_ok or right_ok if token == "or" else left_ok and right_ok))
+    return stack[-1] if stack else (set(), False)
 
 
 @cache
@@ -112,14 +111,16 @@ def scan_licenses(text: bytes) -> dict[str, object]:
     words = text.translate(FOLD).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
     places, labels, doubt, expressions = [], {}, 1.0, []
+    seen, blanks = 0, 0
     for end, (phrase, label, weight) in automaton().iter(line):
         if phrase in COUNTED:
-            places.append(line.count(" ", 0, end - len(phrase) - 1))
+            blanks, seen = blanks + line.count(" ", seen, end), end
+            places.append(blanks - phrase.count(" ") - 1)
         if phrase == TAG:
             expressions = EXPRESSION.findall(text.decode("utf-8", "replace"))
         elif label not in labels:
             labels[label] = weight
-    licences = sorted({x for e in expressions for choice in choices(parse_expression(e)) for x in choice})
+    licences = sorted({x for e in expressions for x in evaluate(parse_expression(e))[0]})
     for weight in [*labels.values(), *[1.0] * bool(licences)]:
         doubt *= 1 - weight
     return {
