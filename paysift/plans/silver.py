@@ -72,12 +72,16 @@ def quarantine_df(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(tagged_payments(feeds.payment_lines(spark, root)))
 
 
+def write_silver(tagged: DataFrame, dest: str) -> None:
+    """Store Silver, partitioned by event day, from tagged payments."""
+    write_table(clean_transactions(tagged).withColumn("event_date", utc_date(F.col("event_ts"))), dest, partition_by=["event_date"])
+
+
 def write_silver_and_quarantine(tagged: DataFrame, silver_dest: str, quarantine_dest: str) -> None:
     """Store Silver (partitioned by event day) and the quarantine from one tagged read."""
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver = clean_transactions(tagged).withColumn("event_date", utc_date(F.col("event_ts")))
-        write_table(silver, silver_dest, partition_by=["event_date"])
+        write_silver(tagged, silver_dest)
         write_table(quarantine(tagged), quarantine_dest)
     finally:
         tagged.unpersist()
