@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.session import shared_dir
@@ -13,6 +13,13 @@ from paysift.session import shared_dir
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+def short_batches(spark: SparkSession, most: int = 1000) -> None:
+    """Hand at most ``most`` rows at a time to Python: with whole texts, the usual 10,000 rows fill a worker's memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= most:
+        spark.conf.set(key, str(most))
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and stored in the shared checkpoint folder.
 

@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm import exact_dedup, language, licenses, line_dedup, mixing, near_duplicates, pieces, quality, secret_scan, toxicity
+from paysift.llm.common import short_batches
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    short_batches(spark)
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 

@@ -149,9 +149,11 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """The documents whose language the model names with a probability of ``least_score`` or more, unchanged."""
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"))
+    text_at = docs.columns.index("text")
 
     def accept(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return batch.select(["doc"]).filter(pa.array([model.predict(t)[1] >= least_score for t in texts_of(batch)], pa.bool_()))
+        texts = pa.RecordBatch.from_arrays([batch["doc"].field(text_at)], ["text"])
+        return batch.filter(pa.array([model.predict(t)[1] >= least_score for t in texts_of(texts)], pa.bool_()))
 
     return whole.mapInArrow(per_batch(accept), f"doc {type_of(whole, 'doc')}").select("doc.*")

@@ -34,7 +34,7 @@ NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 class PieceTransducer:
     """The compiled transducers of one SentencePiece model of the merging (BPE) kind."""
 
-    def __init__(self, model: bytes, remembered: int = 200_000):
+    def __init__(self, model: bytes, remembered: int = 50_000):
         from sentencepiece import sentencepiece_model_pb2
 
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
