@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.llm.common import absent_from, likely_in, per_batch, settled, texts_of, type_of
@@ -66,9 +66,10 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Links ``a``, ``b`` between documents with different shingle sets, enough to connect every class."""
     id_type = type_of(docs, "doc_id")
-    members = facts.select("doc_id", "n_shingles", F.explode("regions").alias("region"))
+    members = facts.select("doc_id", "n_shingles", "least_shared", F.explode("regions").alias("region"))
     shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
-    members = settled(likely_in(members, "region", shared).join(shared, "region"))
+    members = likely_in(members, "region", shared).join(shared, "region").withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+    members = settled(members.filter("n_shared >= least_shared").select("region", "doc_id", "n_shingles"))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width).view(np.int64) for t in texts_of(batch)]
@@ -151,7 +152,7 @@ def cut_regions(members: DataFrame, sets: DataFrame, percent: int, seed: int) ->
     """The members of large regions in the smaller regions that another choice of cells cuts them into."""
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        keys = [region_keys(np.array(s, np.int64).view(np.uint64), percent, seed) for s in batch["shingles"].to_pylist()]
+        keys = [region_keys(np.array(s, np.int64).view(np.uint64), percent, seed)[0] for s in batch["shingles"].to_pylist()]
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "cells"])
 
     cells = sets.join(members.select("doc_id").distinct(), "doc_id").mapInArrow(per_batch(cut), f"doc_id {type_of(sets, 'doc_id')}, cells array<long>")
@@ -159,7 +160,7 @@ def cut_regions(members: DataFrame, sets: DataFrame, percent: int, seed: int) ->
     return settled(smaller.select(F.xxhash64("region", "cell").alias("region"), "doc_id", "n_shingles"))
 
 
-def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 90, region_shingles: int = REGION_SHINGLES) -> DataFrame:
+def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Per document the class of near duplicates it belongs to.
 
     Two documents link when the Jaccard similarity of their sets of ``width``-word
@@ -175,13 +176,20 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 90, r
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width) for t in texts_of(batch)]
         keys = np.array([set_key(s) for s in sets], np.int64)
-        regions = [region_keys(s, percent) if len(s) else np.empty(0, np.int64) for s in sets]
+        regions = [region_keys(s, percent) if len(s) else (np.empty(0, np.int64), 1) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(regions, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "key_a", "key_b", "regions"],
+            [
+                batch["doc_id"],
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array(keys[:, 0]),
+                pa.array(keys[:, 1]),
+                pa.array([r for r, _ in regions], pa.list_(pa.int64())),
+                pa.array([least for _, least in regions], pa.int64()),
+            ],
+            ["doc_id", "n_shingles", "key_a", "key_b", "regions", "least_shared"],
         )
 
-    facts = settled(docs.select("doc_id", "text").mapInArrow(per_batch(measure), f"doc_id {id_type}, n_shingles long, key_a long, key_b long, regions array<long>"))
+    facts = settled(docs.select("doc_id", "text").mapInArrow(per_batch(measure), f"doc_id {id_type}, n_shingles long, key_a long, key_b long, regions array<long>, least_shared long"))
     same = ["n_shingles", "key_a", "key_b"]
     equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = facts.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
@@ -192,7 +200,7 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 90, r
     )
 
 
-def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 90) -> DataFrame:
+def one_of_each_class(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without near duplicates: the document with the smallest ``doc_id`` of each class stays."""
     classes = near_duplicate_classes(docs, width, percent)
     gone = classes.filter("component_id <> doc_id").select("doc_id").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cache
+from math import exp
 
 import numpy as np
 
@@ -56,13 +57,15 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(mixed(shingles, k).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2))
 
 
-def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
-    """Keys of the regions that hold a set; sets of ``percent`` similarity or more share one.
+def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> tuple[np.ndarray, int]:
+    """Keys of the regions that hold a set, and how many of them it shares at least with any set of ``percent`` similarity or more.
 
     Let ``n`` be the size of the smaller of two such sets. They differ in at most
     ``n * (100 - percent) / percent`` shingles. Hash space is cut into more cells
     than that, so the sets agree in at least one cell: a point around which a
-    whole ball of the space is that point. Its content names the region.
+    whole ball of the space is that point. Its content names the region. With
+    more cells to spare they agree in more of them, so a set that shares fewer
+    regions than that with all others together has no partner.
 
     The number of cells depends on the ring of sizes, each half as wide again as
     the one before; a set close enough below a ring's border to have partners
@@ -75,22 +78,36 @@ def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> np.ndarray
     ring, low = 0, 1
     while n >= (high := max(low + 1, low * 3 // 2)):
         ring, low = ring + 1, high
-    keys = [cell_keys(h, sums, ring, (high - 1) * (100 - percent) // percent, seed)]
+    found = [cell_keys(h, sums, ring, low, high, percent, seed)]
     if 100 * n >= percent * high:
-        higher = max(high + 1, high * 3 // 2)
-        keys.append(cell_keys(h, sums, ring + 1, (higher - 1) * (100 - percent) // percent, seed))
-    return np.concatenate(keys)
+        found.append(cell_keys(h, sums, ring + 1, high, max(high + 1, high * 3 // 2), percent, seed))
+    return np.concatenate([keys for keys, _ in found]), min(least for _, least in found)
 
 
-def cell_keys(h: np.ndarray, sums: np.ndarray, ring: int, differences: int, seed: int) -> np.ndarray:
-    """Keys of the cells of one ring for sorted hashes ``h`` with running ``sums``."""
+@cache
+def spare_cells(differences: int, smallest: float) -> int:
+    """How many cells to add so that sets of ``smallest`` shingles seldom leave more than these empty.
+
+    Unlike texts meet in empty cells, so the fewer sets need them, the fewer
+    pairs have to be compared.
+    """
     spare = 1 + differences // 25
+    while spare < differences and spare < 1.1 * (n := differences + 1 + spare) * exp(-smallest / n):
+        spare += 1 + spare // 50
+    return spare
+
+
+def cell_keys(h: np.ndarray, sums: np.ndarray, ring: int, low: int, high: int, percent: int, seed: int) -> tuple[np.ndarray, int]:
+    """``region_keys`` in the ring of sizes from ``low`` to below ``high``, for sorted hashes ``h`` with running ``sums``."""
+    differences = (high - 1) * (100 - percent) // percent
+    spare = spare_cells(differences, low * percent / 100)
     n_cells = differences + 1 + spare
     borders = (np.arange(n_cells, dtype=np.uint64) * np.uint64((1 << 64) // n_cells)).astype(np.uint64)
     at = np.append(np.searchsorted(h, borders), len(h))
     content = sums[at[1:]] - sums[at[:-1]]
     full = at[1:] > at[:-1]
+    least = max(1, int(full.sum()) - differences)
     if n_cells - full.sum() > spare:
         full[:] = True
     cells = np.flatnonzero(full)
-    return mixed(content[cells] + mixed(cells.astype(np.uint64) * np.uint64(4096) + np.uint64(ring), seed + 5)).astype(np.int64)
+    return mixed(content[cells] + mixed(cells.astype(np.uint64) * np.uint64(4096) + np.uint64(ring), seed + 5)).astype(np.int64), least

@@ -70,6 +70,15 @@ def test_values(spark):
     assert {r.doc_id: r.text for r in back.collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
 
 
+def test_near_copies_of_four_fifths_go(spark):
+    # Made-up texts; another word in the middle leaves 51 of 61 shingles shared (84%), and 31 of 41 (76%).
+    close, apart = ([f"{kind}{i}" for i in range(n)] for kind, n in (("a", 60), ("b", 40)))
+    texts = [" ".join(x) for words in (close, apart) for x in (words, [*words[:20], "other", *words[21:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()} == {0, 2, 3}
+    assert {r.doc_id for r in near_duplicates.one_of_each_class(docs).collect()} == {0, 2, 3}
+
+
 def test_ledger_spares_known_texts(spark):
     # The credentials are made up for the test.
     docs = spark.createDataFrame([(1, "password = abcdefgh1"), (2, "password = abcdefgh1"), (3, "nothing")], "doc_id long, text string")

@@ -64,6 +64,13 @@ def test_near_duplicate_groups(spark, folder, texts):
     assert {i: (r.n_shingles, r.component_id) for i, r in rows(jobs.near_duplicate_groups(spark, folder)).items()} == expected
 
 
+def test_near_duplicates_of_four_fifths(spark, folder, texts):
+    from paysift.llm.near_duplicates import near_duplicate_classes
+
+    sets = {i: shingles(t, 5) for i, t in sorted(texts.items())}
+    assert {i: r.component_id for i, r in rows(near_duplicate_classes(jobs.documents(spark, folder))).items()} == classes(sets, 80)
+
+
 def test_secret_spans(spark, folder, texts):
     assign = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A)
     found = rows(jobs.secret_spans(spark, folder))
