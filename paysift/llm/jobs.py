@@ -60,7 +60,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece identifiers per document, with the digest of the text they decode to."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
-        return pieces.encode_documents(documents(spark, folder), f.read())
+        return pieces.encode_and_decode(documents(spark, folder), f.read())
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from functools import cached_property, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -182,20 +183,26 @@ def transducer(model: bytes) -> PieceTransducer:
     return PieceTransducer(model)
 
 
+def encoded_batch(batch: pa.RecordBatch, model: bytes) -> pa.RecordBatch:
+    """``doc_id``, ``pieces`` and ``n_pieces`` of a batch with ``doc_id`` and ``text``."""
+    ids = [transducer(model).encode(t or "") for t in batch["text"].to_pylist()]
+    sizes = np.array([len(x) for x in ids], np.int64)
+    flat, offsets = np.concatenate(ids), pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+    return pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(flat)), pa.array(sizes)], ["doc_id", "pieces", "n_pieces"])
+
+
+def decoded_texts(pieces: pa.ListArray, model: bytes) -> list[str]:
+    """The text that each list of identifiers writes."""
+    return [transducer(model).decode([] if ids.values is None else ids.values.to_numpy().tolist()) for ids in pieces]
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``pieces`` (identifiers of the whole text) and ``n_pieces``.
 
     ``model`` is the content of a SentencePiece model file. A null text counts
     as empty and has no pieces.
     """
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = [transducer(model).encode(t or "") for t in batch["text"].to_pylist()]
-        sizes = np.array([len(x) for x in ids], np.int64)
-        flat, offsets = np.concatenate(ids), pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(flat)), pa.array(sizes)], ["doc_id", "pieces", "n_pieces"])
-
-    return docs.select("doc_id", "text").mapInArrow(per_batch(encode), f"doc_id {type_of(docs, 'doc_id')}, pieces array<int>, n_pieces long")
+    return docs.select("doc_id", "text").mapInArrow(per_batch(lambda batch: encoded_batch(batch, model)), f"doc_id {type_of(docs, 'doc_id')}, pieces array<int>, n_pieces long")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -205,7 +212,20 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = [transducer(model).decode(ids or []) for ids in batch["pieces"].to_pylist()]
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(decoded_texts(batch["pieces"], model), pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(per_batch(decode), f"doc_id {type_of(encoded, 'doc_id')}, text string")
+
+
+def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
+    """``encode_documents`` with ``decoded_sha256``, the digest of the text that the pieces decode to.
+
+    Both directions run on the same batch, so the pieces are not sent to Python again.
+    """
+
+    def both(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = encoded_batch(batch, model)
+        digests = [sha256(text.encode()).hexdigest() for text in decoded_texts(found["pieces"], model)]
+        return pa.RecordBatch.from_arrays([*found.columns, pa.array(digests, pa.string())], [*found.schema.names, "decoded_sha256"])
+
+    return docs.select("doc_id", "text").mapInArrow(per_batch(both), f"doc_id {type_of(docs, 'doc_id')}, pieces array<int>, n_pieces long, decoded_sha256 string")

@@ -183,6 +183,7 @@ def test_encoded_documents(spark, folder, texts):
     model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     found = rows(jobs.encoded_documents(spark, folder))
     assert {i: list(r.pieces) for i, r in found.items()} == {i: model.encode(t) for i, t in texts.items()}
+    assert {i: r.decoded_sha256 for i, r in found.items()} == {i: sha(model.decode(model.encode(t))) for i, t in texts.items()}
 
 
 def test_regions_too_large_for_a_task_are_cut_again(spark, folder, texts):
