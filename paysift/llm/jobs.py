@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import exact_dedup, language, licenses, line_dedup, mixing, near_duplicates, pieces, quality, secret_scan, toxicity
+from paysift.llm import exact_dedup, language, licenses, line_dedup, manifest, mixing, near_duplicates, pieces, quality, repetition, secret_scan, toxicity
 from paysift.llm.common import short_batches
 
 
@@ -104,3 +104,27 @@ def shared_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Lines per document, how many go as shared ones, and the digest of what stays."""
     kept = line_dedup.drop_shared_lines(documents(spark, folder))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def manifest_report(docs: DataFrame, received: dict[str, str], height: int = manifest.BLOCK_LEVELS) -> DataFrame:
+    """The Merkle manifest of ``docs`` with a digest of each proof, and which records arrived unchanged."""
+    proved = manifest.merkle_manifest(docs, received, height=height)
+    proof = F.sha2(F.array_join(F.transform("proof", lambda step: F.substring(step, 2, 64)), ""), 256)
+    return proved.select("doc_id", "leaf", "subroot", "root", proof.alias("proof_sha256"), "folded_root", "verified")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document its periodic runs, the one with the most periods, and the digest of the text without repeats."""
+    most = "aggregate(runs, get(runs, 0), (best, run) -> IF(run.length * best.period > best.length * run.period, run, best))"
+    found = repetition.periodic_runs(docs).withColumn("most", F.expr(most))
+    written = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
