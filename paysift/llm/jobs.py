@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.llm import exact_dedup, language, licenses, line_dedup, manifest, mixing, near_duplicates, pieces, quality, repetition, secret_scan, toxicity
+from paysift.llm import exact_dedup, language, language_model, licenses, line_dedup, manifest, mixing, near_duplicates, pieces, quality, repetition, secret_scan, toxicity
 from paysift.llm.common import short_batches
 
 
@@ -128,3 +128,9 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(written, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model learned from six sevenths of them."""
+    docs = documents(spark, folder).withColumn("teaches", fold_of(7) != 2)
+    return language_model.text_probabilities(docs).withColumn("held_out", fold_of(7) == 2)
