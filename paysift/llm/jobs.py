@@ -73,7 +73,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score per document; a quarter of the documents is held out of training."""
     docs = documents(spark, folder)
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").filter(fold_of(4) != 2)
-    lexicon = toxicity.fit_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
+    lexicon = toxicity.fit_lexicon(docs, labels)
     scores = toxicity.toxicity_scores(docs, lexicon)
     return scores.select("doc_id", (fold_of(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

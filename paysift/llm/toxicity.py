@@ -63,7 +63,8 @@ class Lexicon:
         for end, (length, weight) in self.automaton().iter(folded):
             start = end - length + 1
             if weight is None:
-                harmless.append((start, end))
+                if not text[end + 1 : end + 2].isalpha():
+                    harmless.append((start, end))
             elif start == 0 or not text[start - 1].isalpha():
                 found.append((start, weight))
         if harmless:
@@ -81,17 +82,19 @@ def terms_of(text: str) -> set[str]:
     return {w[:n] for w in words for n in PREFIXES if len(w) >= n}
 
 
-def fit_lexicon(labelled: DataFrame, fit_rows: int = 8_000, n_terms: int = 300) -> Lexicon:
-    """Learn terms, weights and calibration from ``doc_id``, ``text`` and ``toxic``.
+def fit_lexicon(docs: DataFrame, labels: DataFrame, fit_rows: int = 8_000, n_terms: int = 300) -> Lexicon:
+    """Learn terms, weights and calibration from documents and their labels (``doc_id``, ``toxic``).
 
-    At most ``fit_rows`` documents are used, chosen by a hash of ``doc_id``.
+    At most ``fit_rows`` labelled documents are used, chosen by a hash of ``doc_id``
+    before any text moves, and at most ``n_terms`` terms are learned.
     A term enters when it is at least four times as common in toxic documents
     and a likelihood-ratio test finds that no accident; of terms that begin
     alike the most telling one enters. Without labels of both kinds, the
     insults alone decide.
     """
-    chosen = labelled.filter("toxic IS NOT NULL AND text IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    sample = settled(labelled.join(chosen, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")))
+    known = labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = known.join(docs.filter("text IS NOT NULL").select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
+    sample = settled(docs.filter("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
     totals = {r.toxic: r.n for r in sample.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     prior = Lexicon({w: 3.0 for w in INSULTS}, slope=4.0, intercept=-4.0)

@@ -25,7 +25,7 @@ OPERATORS = {
     "language": lambda d: language.predict_languages(d, language.fit_languages(d)),
     "pieces": lambda d: pieces.encode_documents(d, model()),
     "quality": lambda d: quality.apply_policy(quality.quality_ledger(d)),
-    "toxicity": lambda d: toxicity.toxicity_scores(d, toxicity.fit_lexicon(d.selectExpr("doc_id", "text", "CAST(doc_id % 2 AS INT) AS toxic"))),
+    "toxicity": lambda d: toxicity.toxicity_scores(d, toxicity.fit_lexicon(d, d.selectExpr("doc_id", "CAST(doc_id % 2 AS INT) AS toxic"))),
     "licences": licenses.find_licenses,
     "shared lines": line_dedup.drop_shared_lines,
 }
@@ -100,3 +100,4 @@ def test_licence_expressions():
 def test_disguised_insults_and_harmless_phrases():
     lexicon = toxicity.Lexicon({"idiot": 3.0, "trash": 3.0}, slope=4.0, intercept=-4.0)
     assert lexicon.score("you 1d10t") > 0.3 > lexicon.score("put it in the trash can")
+    assert lexicon.score("you trash cannot speak") > 0.3

@@ -129,6 +129,7 @@ def test_document_toxicity(spark, folder, texts):
         if r.held_out and toxic.get(i) is not None:
             right[toxic[i], r.predicted] += 1
     assert right[0, 1] <= 0.05 * (right[0, 0] + right[0, 1])
+    assert right[1, 1] >= 0.7 * (right[1, 0] + right[1, 1]) > 0
 
 
 def test_source_mix(spark, folder, texts):
