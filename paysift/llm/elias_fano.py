@@ -78,20 +78,22 @@ class EliasFano:
     def find(self, values: np.ndarray, start: np.ndarray | int = 0, stop: np.ndarray | None = None) -> np.ndarray:
         """Index of each of ``values`` between ``start`` and ``stop``, or -1.
 
-        The search begins at the first value with the same high part and moves on to
-        the successor while that is smaller; a part holds one or two values on average.
+        Only values with the same high part are in question, one or two on average.
+        Halving finds the successor among them by the low bits.
         """
         high = values >> self.width
         at = np.maximum(self.below(high), start)
         end = self.below(high + 1) if stop is None else np.minimum(self.below(high + 1), stop)
         low = values.astype(U) & U((1 << self.width) - 1)
-        found = np.full(len(values), -1, np.int64)
-        left = np.flatnonzero(at < end)
-        while len(left):
-            here = self.lows(at[left])
-            equal = here == low[left]
-            found[left[equal]] = at[left[equal]]
-            left = left[here < low[left]]
-            at[left] += 1
-            left = left[at[left] < end[left]]
-        return found
+        last, open_ = end.copy(), np.flatnonzero(at < end)
+        while len(open_):
+            middle = (at[open_] + last[open_]) >> 1
+            smaller = self.lows(middle) < low[open_]
+            at[open_[smaller]] = middle[smaller] + 1
+            last[open_[~smaller]] = middle[~smaller]
+            open_ = open_[at[open_] < last[open_]]
+        found = np.flatnonzero(at < end)
+        found = found[self.lows(at[found]) == low[found]]
+        index = np.full(len(values), -1, np.int64)
+        index[found] = at[found]
+        return index

@@ -83,8 +83,13 @@ class Pairs:
     """The different word pairs of a block, in a fixed order, and the part of the trie that each belongs to."""
 
     def __init__(self, block: pa.RecordBatch | pa.Table, row: int, n_parts: int, common: dict[int, int]):
-        self.lengths, self.words, teaches = (np.array(block[c][row].as_py()) for c in ("lengths", "words", "teaches"))
-        self.text = np.frombuffer(pa.decompress(block["text"][row].as_py(), 4 * int(self.lengths.sum()), "zstd"), np.uint32).astype(np.int64)
+        self.lengths, words, teaches = (np.array(block[c][row].as_py()) for c in ("lengths", "words", "teaches"))
+        text = np.frombuffer(pa.decompress(block["text"][row].as_py(), 4 * int(self.lengths.sum()), "zstd"), np.uint32)
+        # Numbered in the order of their hashes, words and pairs are asked for in the order in which the trie holds them.
+        order = np.argsort(words)
+        self.words, place = words[order], np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.text = place[text]
         before = np.concatenate([self.text[-1:], self.text[:-1]])  # what stands before a text is the end of another
         keys, self.place = np.unique(self.text * len(self.words) + before, return_inverse=True)
         self.word, before = np.divmod(keys, len(self.words))
@@ -101,7 +106,7 @@ class Trie:
     """One part of the trie, mapped from the files of a folder."""
 
     def __init__(self, folder: str):
-        self.data = {name[:-4]: np.load(f"{folder}/{name}", mmap_mode="r") for name in os.listdir(folder)}
+        self.data = {name[:-4]: np.asarray(np.load(f"{folder}/{name}", mmap_mode="r")) for name in os.listdir(folder)}
         self.words, self.pointers, self.before = (
             EliasFano(self.data[f"{k}_low"], self.data[f"{k}_high"], *self.data[f"{k}_shape"].tolist()) for k in ("words", "pointers", "before")
         )
@@ -126,15 +131,19 @@ class Trie:
             np.save(f"{folder}/{name}.npy", values)
 
     def search(self, words: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each word, and the smoothed probability of the pair as a logarithm."""
-        rank = self.words.find(words)
-        weights, totals = self.data["unseen"][rank], np.zeros(len(words), np.int64)  # the last entry, at -1, is for unknown words
-        known = np.flatnonzero(rank >= 0)
-        rank = rank[known]
-        totals[known] = self.data["totals"][rank]
-        found = self.before.find((rank << 32) | before[known], self.pointers.get(rank), self.pointers.get(rank + 1))
-        weights[known[found >= 0]] = self.data["seen"][found[found >= 0]]
-        return totals, weights
+        """The count of each word, and the smoothed probability of the pair as a logarithm; equal words stand together."""
+        first = np.flatnonzero(np.diff(words, prepend=-1))
+        repeats = np.diff(first, append=len(words))
+        rank = self.words.find(words[first])
+        known = rank >= 0
+        totals = np.where(known, self.data["totals"][rank] if len(self.data["totals"]) else 0, 0)
+        weights = np.repeat(self.data["unseen"][rank], repeats)  # the last entry, at -1, is for unknown words
+        asked = np.flatnonzero(np.repeat(known, repeats))
+        rank, repeated = rank[known], repeats[known]
+        start, stop, base = (np.repeat(x, repeated) for x in (self.pointers.get(rank), self.pointers.get(rank + 1), rank << 32))
+        found = self.before.find(base | before[asked], start, stop)
+        weights[asked[found >= 0]] = self.data["seen"][found[found >= 0]]
+        return np.repeat(totals, repeats), weights
 
 
 def logs(weights: np.ndarray, n: int) -> np.ndarray:
