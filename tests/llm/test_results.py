@@ -129,7 +129,15 @@ def test_document_toxicity(spark, folder, texts):
         if r.held_out and toxic.get(i) is not None:
             right[toxic[i], r.predicted] += 1
     assert right[0, 1] <= 0.05 * (right[0, 0] + right[0, 1])
-    assert right[1, 1] >= 0.7 * (right[1, 0] + right[1, 1]) > 0
+    assert right[1, 1] >= 0.5 * (right[1, 0] + right[1, 1]) > 0  # some 40 toxic documents to learn from
+
+
+def test_toxicity_with_enough_labels(spark, data_dir):
+    """Of the held-out toxic documents nearly all are found, and nearly no clean one is marked."""
+    found = jobs.document_toxicity(spark, f"{data_dir}/sf0.1").filter("held_out")
+    labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "toxic")
+    recall, alarms = found.join(labels, "doc_id").selectExpr("avg(IF(toxic = 1, predicted, NULL))", "avg(IF(toxic = 0, predicted, NULL))").first()
+    assert recall >= 0.9 and alarms <= 0.02
 
 
 def test_source_mix(spark, folder, texts):
