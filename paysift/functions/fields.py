@@ -30,24 +30,34 @@ FIELD_MAP = "map<string,string>"
 
 
 # Closes the list that a line is put into; no feed writes it.
-END_MARK = "\u241e end of line \u241e"
+END_MARK = "\u241e"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_one_object(line: Column) -> Column:
-    """Whether the whole line is one JSON object in strict syntax.
+def parse_object(line: Column, value_type: str) -> Column:
+    """The top-level fields of a line as a map, or NULL when the line is not one JSON object in strict syntax.
 
     Parsers stop after the first complete value. The line is therefore read as
     the first item of a list that a mark closes: anything after the object
-    breaks the list or moves the mark.
+    breaks the list or moves the mark. One pass gives both the verdict and the
+    fields. Of a repeated field the last value counts.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_MARK}"]')))
-    closed = F.try_variant_get(listed, "$[1]", "string") == END_MARK
-    return F.coalesce(closed & F.ltrim(F.regexp_replace(line, r"^[\t\r\n ]+", "")).startswith("{"), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":0}}]')), f"array<map<string,{value_type}>>", STRICT)
+    # Filtering a list of one evaluates the parser once, however often its result is used.
+    whole = F.filter(F.array(listed), lambda x: (F.size(x) == 2) & F.map_contains_key(F.get(x, 1), F.lit(END_MARK)))
+    return F.get(F.transform(whole, lambda x: last_values(F.get(x, 0))), 0)
+
+
+def last_values(fields: Column) -> Column:
+    """The map with each name once, under its last value; the parser keeps every repetition."""
+    names, n = F.map_keys(fields), F.size(fields)
+    last = F.filter(F.map_entries(fields), lambda entry, i: F.array_position(F.reverse(names), entry["key"]) == n - i)
+    return F.when(F.size(F.array_distinct(names)) == n, fields).otherwise(F.map_from_entries(last))
 
 
 def parse_fields(line: Column) -> Column:
     """Top-level fields of a line as ``map<string,string>``; NULL when the line is not one object."""
-    return F.when(is_one_object(line), F.from_json(line, FIELD_MAP))
+    return parse_object(line, "string")
 
 
 def field_text(fields: Column, name: str) -> Column:

@@ -128,6 +128,50 @@ def scd2_history(
     )
 
 
+#: Fields of a change record that describe the change, not the customer.
+CHANGE_FIELDS = ("customer_id", "op", "seq", "changed_at")
+
+
+def open_history(records: DataFrame, excluded: Sequence[str] = CHANGE_FIELDS, first: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """The history of change records whose attributes are whatever fields they carry.
+
+    ``records`` has a ``fields`` map per change. All fields but the ``excluded`` ones
+    are tracked: an event that gives a field for the first time, or changes it alone,
+    opens a version. Where events tie, the ``first`` attributes decide in their order,
+    then the others by name. Returns ``customer_id``, the version's bounds and its
+    ``attributes`` as a map, so a new field needs no change to the job or the table.
+    """
+
+    def field(name: str) -> Column:
+        return F.try_element_at("fields", F.lit(name))
+
+    known = [*excluded, *first]
+    others = F.filter(F.map_entries("fields"), lambda entry: ~entry["key"].isin(*known) & entry["value"].isNotNull())
+    changes = records.select(
+        field("customer_id").alias("customer_id"),
+        field("op").alias("op"),
+        field("seq").try_cast("bigint").alias("seq"),
+        field("changed_at").try_cast("timestamp").alias("changed_at"),
+        *[field(a).alias(f"a_{a}") for a in first],
+        F.array_sort(others).alias("others"),
+        "source_file",
+        F.lit(None).cast("timestamp").alias("landed_at"),
+    )
+    named = [f"a_{a}" for a in first]
+    history = scd2_history(changes, attributes=[*named, "others"])
+    pairs = F.array(*[F.struct(F.lit(a).alias("key"), F.col(f"a_{a}").alias("value")) for a in first])
+    attributes = F.map_from_entries(F.filter(F.concat(pairs, "others"), lambda entry: entry["value"].isNotNull()))
+    return history.select("customer_id", attributes.alias("attributes"), "start_seq", "end_seq", "valid_from", "valid_to")
+
+
+def widen_attributes(history: DataFrame, first: Sequence[str] = CUSTOMER_ATTRIBUTES) -> DataFrame:
+    """``open_history`` with a column for each attribute: the ``first`` ones, then every other one seen, by name."""
+    seen = history.select(F.explode(F.map_keys("attributes")).alias("name")).distinct().orderBy("name").collect()
+    names = [*first, *(r["name"] for r in seen if r["name"] not in first)]
+    columns = [F.try_element_at("attributes", F.lit(n)).alias(n) for n in names]
+    return history.select("customer_id", *columns, "start_seq", "end_seq", "valid_from", "valid_to")
+
+
 def version_order(history: DataFrame) -> list[Column]:
     """Order of one key's versions.
 

@@ -9,8 +9,9 @@ from paysift.functions.parsing import utc_date
 from paysift.operators import history as H
 from paysift.operators.joins import attach_metrics, enrich_with_unknown, point_in_time_join
 from paysift.operators.metrics import failure_rate, transaction_metrics
+from paysift.operators.running import running_totals
 from paysift.plans import silver as S
-from paysift.session import warehouse_dir
+from paysift.session import shared_dir, warehouse_dir
 from paysift.sources import feeds
 from paysift.sources.tables import materialize, store_and_reload
 
@@ -230,3 +231,38 @@ def first_payment_lag(tx: DataFrame, history: DataFrame) -> DataFrame:
 def customer_first_payment_lag(spark: SparkSession, root: str) -> DataFrame:
     """Time from account creation to first successful payment per customer."""
     return first_payment_lag(S.silver_transactions_df(spark, root), H.scd2_history(feeds.customer_cdc(spark, root)))
+
+
+def statements(tx: DataFrame) -> DataFrame:
+    """Every successful payment in its merchant's and currency's order of time, with the running total."""
+    paid = tx.filter(F.col("status") == "SUCCESS").select("merchant_id", "currency", "transaction_id", "event_ts", "amount")
+    found = running_totals(paid, ["merchant_id", "currency"], ["event_ts", "transaction_id"], "amount")
+    return found.select("merchant_id", "currency", "position", "transaction_id", "event_ts", "amount", "running_total")
+
+
+def merchant_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Account statement per merchant and currency; late payments stand at their event time."""
+    shared_dir(spark)
+    return statements(S.silver_transactions_df(spark, root).checkpoint())  # sorting reads its input twice
+
+
+def weekly_retention(tx: DataFrame) -> DataFrame:
+    """Per week of first successful payment: how many of its customers paid again in each later week.
+
+    Payments are first reduced to one row per customer and week, so the window over a
+    customer holds no more rows than there are weeks.
+    """
+    week = F.date_trunc("week", "event_ts").cast("date")
+    active = tx.filter(F.col("status") == "SUCCESS").select("customer_id", week.alias("week")).distinct()
+    placed = active.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
+    since = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = placed.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("n_active"))
+    # All customers of a cohort paid in its own week, so that count is the cohort's size.
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_week"))
+    sized = counts.withColumn("cohort_size", size)
+    return sized.select("cohort_week", "weeks_since", "cohort_size", "n_active", (F.col("n_active") / F.col("cohort_size")).alias("retention"))
+
+
+def weekly_customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each week's new paying customers who pay again in later weeks."""
+    return weekly_retention(S.silver_transactions_df(spark, root))

@@ -85,3 +85,13 @@ def customers_as_of(spark: SparkSession, root: str, at: str = AS_OF_DEFAULT) ->
 def mask_customer_pii(spark: SparkSession, root: str, role: str = "support") -> DataFrame:
     """Current customers with name and phone masked for ``role``."""
     return mask_pii(current_customers(spark, root), role)
+
+
+def build_open_history(spark: SparkSession, records: DataFrame, dest: str) -> DataFrame:
+    """The history of JSON change records under every attribute they carry, stored at ``dest``.
+
+    Broken lines have no fields and are left out. The stored table holds the
+    attributes in a map; the result has a column for each.
+    """
+    history = store_and_reload(spark, H.open_history(records.filter("fields IS NOT NULL")), dest)
+    return H.widen_attributes(history).withColumn("created_at", F.col("created_at").try_cast("timestamp"))

@@ -57,6 +57,8 @@ STATEMENTS = {
     "fraud_rule_evaluation": "fraud_rule_evaluation.sql",
     "scd2_violations": "scd2_violations.sql",
     "customer_first_payment_lag": "customer_first_payment_lag.sql",
+    "merchant_statements": "merchant_statements.sql",
+    "weekly_customer_retention": "weekly_customer_retention.sql",
 }
 
 # Shared fragments substituted into the statements.

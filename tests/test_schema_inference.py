@@ -64,3 +64,14 @@ def test_only_whole_lines_in_strict_syntax_are_objects(spark):
     df = spark.createDataFrame([(x, i < len(good)) for i, x in enumerate(good + bad)], "line string, ok boolean")
     for r in df.withColumn("m", parse_fields(df["line"])).collect():
         assert (r["m"] is not None) == r["ok"], r["line"]
+
+
+def test_a_repeated_field_counts_with_its_last_value(spark):
+    """Such a line is one object, so its payment must not be lost (made-up line)."""
+    from paysift.operators.bronze import parse_with_rescue
+
+    line = '{"memo": "a", "transaction_id": "t1", "memo": "b", "x": 1, "transaction_id": "t2"}'
+    lines = spark.createDataFrame([("f", 1, line, None)], feeds.PAYMENT_LINES_SCHEMA)
+    (row,) = parse_with_rescue(lines).collect()
+    assert not row.is_corrupt and row.transaction_id == "t2" and row.extra_fields == {"memo": "b", "x": "1"}
+    assert parse_with_rescue(lines).selectExpr("size(extra_fields)").first()[0] == 2
