@@ -86,14 +86,13 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Licence labels per document and where the common notices stand."""
     found = licenses.find_licenses(documents(spark, folder))
-    base = sorted(label for phrase, label, _ in licenses.PHRASES if phrase in licenses.COUNTED)
     return found.select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
         F.array_min("places").alias("first_word"),
         F.array_max("places").alias("last_word"),
-        F.array_join(F.filter("labels", lambda x: x.isin(*base)), ",").alias("base_labels"),
+        F.array_join("counted_labels", ",").alias("base_labels"),
         F.array_join("labels", ",").alias("labels"),
         "score",
         "expressions",

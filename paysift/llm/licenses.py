@@ -110,12 +110,13 @@ def scan_licenses(text: bytes) -> dict[str, object]:
     """Words, counted places, labels, expression and certainty of one text."""
     words = text.translate(FOLD).split()
     line = b" ".join([b"", *words, b""]).decode("latin-1")
-    places, labels, doubt, expressions = [], {}, 1.0, []
+    places, counted, labels, doubt, expressions = [], set(), {}, 1.0, []
     seen, blanks = 0, 0
     for end, (phrase, label, weight) in automaton().iter(line):
         if phrase in COUNTED:
             blanks, seen = blanks + line.count(" ", seen, end), end
             places.append(blanks - phrase.count(" ") - 1)
+            counted.add(label)
         if phrase == TAG:
             expressions = EXPRESSION.findall(text.decode("utf-8", "replace"))
         elif label not in labels:
@@ -126,6 +127,7 @@ def scan_licenses(text: bytes) -> dict[str, object]:
     return {
         "n_words": len(words),
         "places": places,
+        "counted_labels": sorted(counted),
         "labels": sorted({*labels, *licences} - {"notice"}),
         "expressions": [e.strip() for e in expressions],
         "score": 1 - doubt,
@@ -136,15 +138,15 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """Per document its licence labels and where the counted phrases stand.
 
     Returns ``doc_id``, ``n_words``, ``places`` (word index of each place of a
-    ``COUNTED`` phrase), ``labels``, ``expressions`` (raw text after identifier
+    ``COUNTED`` phrase), ``counted_labels`` (those of these phrases alone), ``labels``, ``expressions`` (raw text after identifier
     tags) and ``score``, the certainty that the text states a licence. A null or
     empty text has none of these and scores 0. One row per row of ``docs``.
     """
-    result = pa.schema([("n_words", pa.int64()), ("places", pa.list_(pa.int64())), ("labels", pa.list_(pa.string())), ("expressions", pa.list_(pa.string())), ("score", pa.float64())])
+    result = pa.schema([("n_words", pa.int64()), ("places", pa.list_(pa.int64())), ("counted_labels", pa.list_(pa.string())), ("labels", pa.list_(pa.string())), ("expressions", pa.list_(pa.string())), ("score", pa.float64())])
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = pa.RecordBatch.from_pylist([scan_licenses(t) for t in texts_of(batch)], schema=result)
         return pa.RecordBatch.from_arrays([batch["doc_id"], *found.columns], ["doc_id", *result.names])
 
-    schema = f"doc_id {type_of(docs, 'doc_id')}, n_words long, places array<long>, labels array<string>, expressions array<string>, score double"
+    schema = f"doc_id {type_of(docs, 'doc_id')}, n_words long, places array<long>, counted_labels array<string>, labels array<string>, expressions array<string>, score double"
     return docs.select("doc_id", "text").mapInArrow(per_batch(scan), schema)

@@ -125,16 +125,10 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 10) -> DataFrame:
     )
 
 
-def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """``docs`` with shared lines cut from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
-
-    A null or empty text is one empty line and stays as it is. All other columns
-    pass through, whatever their names; columns already called ``n_lines`` or
-    ``n_dropped`` are replaced.
-    """
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+def cut_documents(docs: DataFrame, min_chars: int) -> DataFrame:
+    """``doc`` (all columns but the text), the ``text`` without shared lines, ``n_lines`` and ``n_dropped``."""
     maps = keep_bitmaps(docs, min_chars).select(F.col("doc_id").alias("id"), F.struct("n_dropped", "keep_bitmap").alias("cut"))
-    whole = docs.select(F.col("doc_id").alias("id"), "text", F.struct(*[c for c in names if c != "text"]).alias("doc"))
+    whole = docs.select(F.col("doc_id").alias("id"), "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"))
     joined = whole.join(maps.hint("shuffle_hash"), "id", "left").select("doc", "text", "cut.*")
 
     def kept(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -152,5 +146,22 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
         )
 
     schema = f"doc {type_of(whole, 'doc')}, text string, n_lines long, n_dropped long"
-    cut = joined.mapInArrow(per_batch(kept), schema)
+    return joined.mapInArrow(per_batch(kept), schema)
+
+
+def drop_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+    """``docs`` with shared lines cut from ``text``, plus ``n_lines`` (before) and ``n_dropped``.
+
+    A null or empty text is one empty line and stays as it is. All other columns
+    pass through, whatever their names; columns already called ``n_lines`` or
+    ``n_dropped`` are replaced.
+    """
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    cut = cut_documents(docs, min_chars)
     return cut.select(*[F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in names], "n_lines", "n_dropped")
+
+
+def without_shared_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
+    """``docs`` with shared lines cut from ``text``; every other column keeps its values."""
+    cut = cut_documents(docs, min_chars)
+    return cut.select(*[F.col("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns])

@@ -63,10 +63,21 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
+def near_duplicate_links(docs: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
     """Links ``a``, ``b`` between documents with different shingle sets, enough to connect every class."""
     id_type = type_of(docs, "doc_id")
-    members = facts.select("doc_id", "n_shingles", "least_shared", F.explode("regions").alias("region"))
+
+    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = [shingle_set(t, width) for t in texts_of(batch)]
+        regions = [region_keys(s, percent) if len(s) else (np.empty(0, np.int64), 1) for s in sets]
+        return pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array([least for _, least in regions], pa.int64()), pa.array([r for r, _ in regions], pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "least_shared", "regions"],
+        )
+
+    # Regions are found twice, for counting and for joining: storing them would take as much room as the texts.
+    placed = docs.select("doc_id", "text").mapInArrow(per_batch(place), f"doc_id {id_type}, n_shingles long, least_shared long, regions array<long>")
+    members = placed.select("doc_id", "n_shingles", "least_shared", F.explode("regions").alias("region"))
     shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
     members = likely_in(members, "region", shared).join(shared, "region").withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
     members = settled(members.filter("n_shared >= least_shared").select("region", "doc_id", "n_shingles"))
@@ -176,24 +187,18 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, r
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width) for t in texts_of(batch)]
         keys = np.array([set_key(s) for s in sets], np.int64)
-        regions = [region_keys(s, percent) if len(s) else (np.empty(0, np.int64), 1) for s in sets]
         return pa.RecordBatch.from_arrays(
-            [
-                batch["doc_id"],
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array(keys[:, 0]),
-                pa.array(keys[:, 1]),
-                pa.array([r for r, _ in regions], pa.list_(pa.int64())),
-                pa.array([least for _, least in regions], pa.int64()),
-            ],
-            ["doc_id", "n_shingles", "key_a", "key_b", "regions", "least_shared"],
+            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(keys[:, 0]), pa.array(keys[:, 1])],
+            ["doc_id", "n_shingles", "key_a", "key_b"],
         )
 
-    facts = settled(docs.select("doc_id", "text").mapInArrow(per_batch(measure), f"doc_id {id_type}, n_shingles long, key_a long, key_b long, regions array<long>, least_shared long"))
+    facts = settled(docs.select("doc_id", "text").mapInArrow(per_batch(measure), f"doc_id {id_type}, n_shingles long, key_a long, key_b long"))
     same = ["n_shingles", "key_a", "key_b"]
     equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    first = facts.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    classes = connected_components(near_duplicate_links(docs, first, width, percent, region_shingles))
+    # One document of each set of equal ones is compared with the others.
+    others = facts.select("doc_id").distinct().join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_anti")
+    unlike = absent_from(docs.select("doc_id", "text").filter("doc_id IS NOT NULL"), "doc_id", settled(others.filter("doc_id IS NOT NULL")))
+    classes = connected_components(near_duplicate_links(unlike, width, percent, region_shingles))
     named = equal.join(classes, F.col("first_id") == F.col("id"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return facts.join(named, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

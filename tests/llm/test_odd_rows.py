@@ -61,6 +61,11 @@ def test_pipeline_stages(spark, n):
             assert found.count() <= 3 * n
 
 
+def test_a_column_of_the_same_name_keeps_its_values(spark):
+    docs = odd(spark).selectExpr("*", "doc_id + 100 AS n_lines", "'own' AS n_dropped")
+    assert all(r.n_lines == r.doc_id + 100 and r.n_dropped == "own" for r in corpus_pipeline.without_shared_lines(spark, docs, "").collect())
+
+
 def test_values(spark):
     docs = odd(spark)
     kept = {r.doc_id: r.text for r in line_dedup.drop_shared_lines(docs).collect()}
@@ -95,6 +100,7 @@ def test_licence_expressions():
     assert not licenses.evaluate(mixed, {"apache-2.0", "gpl-2.0"})[1]
     found = licenses.scan_licenses(b"SPDX-License-Identifier: MIT OR Apache-2.0\nCC-BY cc by")
     assert found["labels"] == ["apache-2.0", "cc-by", "mit"] and found["places"] == [8, 10]
+    assert found["counted_labels"] == ["cc-by"] and licenses.scan_licenses(b"SPDX-License-Identifier: GPL")["counted_labels"] == []
 
 
 def test_disguised_insults_and_harmless_phrases():
