@@ -48,16 +48,23 @@ def parse_with_rescue(lines: DataFrame, fields: Sequence[str] = PAYMENT_FIELDS)
     )
 
 
-def evolve_schema(bronze: DataFrame, known: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
-    """Give every field seen in ``extra_fields`` a text column of its own.
+def evolve_schema(lines: DataFrame, first: Sequence[str] = PAYMENT_FIELDS) -> DataFrame:
+    """The readable lines with a text column for every field that any of them has.
 
-    New columns come after the existing ones in name order. Only the distinct
-    field names travel to the driver. Rows without a field read NULL; existing
-    columns keep their values.
+    After ``source_file`` and ``line_no`` come those of the ``first`` fields that occur,
+    then all others by name; a line without a field reads NULL. Column names do not
+    tell case apart: where a field's name is taken in that sense, the column gets a
+    number, as in ``status`` and ``Status_2``. Only the field names travel to the driver.
     """
-    seen = bronze.select(F.explode(F.map_keys("extra_fields")).alias("k")).distinct().orderBy("k").collect()
-    new = [r["k"] for r in seen if r["k"] not in set(known) and r["k"] not in bronze.columns]
-    return bronze.select(
-        *bronze.columns,
-        *[F.try_element_at(F.col("extra_fields"), F.lit(n)).alias(n) for n in new],
-    )
+    parsed = lines.select("source_file", "line_no", F.explode(F.array(F.struct(parse_fields(F.col("line")).alias("m")))).alias("parsed"))
+    records = parsed.select("source_file", "line_no", F.col("parsed.m").alias("fields")).filter("fields IS NOT NULL")
+    seen = {r["name"] for r in records.select(F.explode(F.map_keys("fields")).alias("name")).distinct().collect()}
+    taken, columns = {"source_file", "line_no"}, []
+    for name in [*(f for f in first if f in seen), *sorted(seen - {*first})]:
+        column, number = name, 1
+        while column.lower() in taken:
+            number += 1
+            column = f"{name}_{number}"
+        taken.add(column.lower())
+        columns.append(field_text(F.col("fields"), name).alias(column))
+    return records.select("source_file", "line_no", *columns)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import profile as P
-from paysift.functions.fields import PAYMENT_FIELDS
 from paysift.operators.bronze import evolve_schema, parse_with_rescue
 from paysift.operators.joins import unknown_keys
 from paysift.operators.quality import RULES, expectation_report as _expectation_report
@@ -115,10 +114,7 @@ def feed_schema_inference(spark: SparkSession, root: str) -> DataFrame:
 
 def evolve_payment_schema(spark: SparkSession, root: str) -> DataFrame:
     """Readable payment lines with every field ever seen as its own text column."""
-    records = bronze_df(spark, root).filter(~F.col("is_corrupt"))
-    wide = evolve_schema(records, PAYMENT_FIELDS)
-    extra = [c for c in wide.columns if c not in records.columns]
-    return wide.select("source_file", "line_no", *PAYMENT_FIELDS, *extra)
+    return evolve_schema(feeds.payment_lines(spark, root))
 
 
 # The sender is the last part of a payment file name: <feed>_<batch>_<close>_<sender>.json

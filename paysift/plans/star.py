@@ -9,7 +9,7 @@ from paysift.operators import star as ST
 from paysift.plans import silver as S
 from paysift.session import warehouse_dir
 from paysift.sources import feeds
-from paysift.sources.tables import file_layout, materialize, store_and_reload, write_clustered, write_table
+from paysift.sources.tables import file_layout, materialize, store_and_reload, write_interleaved, write_table
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -48,10 +48,10 @@ def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clustered_fact(spark: SparkSession, root: str, rows_per_file: int = 250_000) -> DataFrame:
-    """Fact table laid out by day and merchant; the per-file key ranges are stored beside it."""
+    """Fact table in which one day or one merchant lies in few files; the per-file key ranges are stored beside it."""
     wh = warehouse_dir(spark, root)
     dest = f"{wh}/fact_transactions_clustered"
     fact = materialize(fact_df(spark, root), "fact")
-    write_clustered(fact, dest, ["date_key", "merchant_key"], partition_by=["date_key"], rows_per_file=rows_per_file)
+    write_interleaved(fact, dest, ["date_key", "merchant_key"], rows_per_file)
     write_table(file_layout(spark, dest, ["date_key", "merchant_key"]), f"{wh}/fact_transactions_clustered_layout")
     return spark.read.parquet(dest).select(*ST.FACT_COLUMNS)

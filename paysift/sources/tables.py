@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.operators.running import running_totals
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or object store)."""
@@ -94,6 +96,34 @@ def write_clustered(
     writer.parquet(dest)
 
 
+def equal_ranges(df: DataFrame, column: str, n_ranges: int, n_rows: int) -> DataFrame:
+    """Each value of ``column`` with the number of its range, when the sorted rows are cut into ``n_ranges`` of equal size."""
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).withColumn("_all", F.lit(0))
+    placed = running_totals(counts, ["_all"], [column], "_n", total="_upto")
+    return placed.select(F.col(column).alias("_value"), F.floor((F.col("_upto") - F.col("_n")) * n_ranges / n_rows).alias("_number"))
+
+
+def write_interleaved(df: DataFrame, dest: str, columns: Sequence[str], rows_per_file: int = 1_000_000) -> None:
+    """Lay a table out so that a filter on any one of ``columns`` skips most files.
+
+    Sorting serves its first column alone. Here each column is cut into ranges of equal
+    size, and files follow a curve that takes the bits of the range numbers in turn
+    (Z-order): of ``n`` files a value of one of two columns lies in about ``sqrt(n)``.
+    ``df`` should be a stored table, as it is read several times.
+    """
+    n_rows = max(1, df.count())
+    n_files = -(-n_rows // rows_per_file)
+    bits = (n_files - 1).bit_length() // len(columns) + 1
+    laid_out, curve = df, F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        ranges = equal_ranges(df, c, 1 << bits, n_rows).select(F.col("_value").alias(f"_value{i}"), F.col("_number").alias(f"_number{i}"))
+        laid_out = laid_out.join(ranges, F.col(c).eqNullSafe(F.col(f"_value{i}")))
+        for bit in range(bits):
+            curve = curve + F.shiftleft(F.shiftright(f"_number{i}", bit).bitwiseAND(1), bit * len(columns) + i)
+    placed = laid_out.select(*df.columns, curve.alias("_curve")).repartitionByRange(n_files, "_curve", *columns)
+    placed.sortWithinPartitions(*columns).drop("_curve").write.mode("overwrite").parquet(dest)
+
+
 def file_layout(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Per stored file: its row count and the minimum and maximum of ``columns``."""
     stored = spark.read.parquet(path)

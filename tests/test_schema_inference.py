@@ -55,6 +55,19 @@ def test_evolved_columns(spark, data_dir):
     assert wide.filter("app_version IS NOT NULL").count() > 0
 
 
+def test_every_field_gets_a_column_of_its_own(spark):
+    """Made-up lines whose field names clash with each other, with lineage columns and with Spark's syntax."""
+    from paysift.operators.bronze import evolve_schema
+
+    texts = ['{"status": "a", "Status": "b", "geo.lat": 1, "line_no": "x"}', '{"status": null, "amount": null}', "{broken"]
+    lines = spark.createDataFrame([("f", i, t, None) for i, t in enumerate(texts)], feeds.PAYMENT_LINES_SCHEMA)
+    wide = evolve_schema(lines)
+    assert wide.columns == ["source_file", "line_no", "amount", "status", "Status_2", "geo.lat", "line_no_2"]
+    assert sorted(map(tuple, wide.collect())) == [("f", 0, None, "a", "b", "1", "x"), ("f", 1, None, None, None, None, None)]
+    later = lines.union(spark.createDataFrame([("g", 0, '{"zip": 1}', None)], lines.schema))
+    assert evolve_schema(later).columns == [*wide.columns, "zip"]
+
+
 def test_only_whole_lines_in_strict_syntax_are_objects(spark):
     from paysift.functions.fields import parse_fields
 

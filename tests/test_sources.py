@@ -37,6 +37,25 @@ def test_clustered_files_cover_narrow_ranges(spark, tmp_path):
     assert len(one_day) <= 3
 
 
+def test_a_day_or_a_merchant_opens_few_files_of_the_fact_table(spark, data_dir):
+    from paysift.plans.star import write_clustered_fact
+    from paysift.session import warehouse_dir
+
+    root = f"{data_dir}/sf0.01"
+    fact = write_clustered_fact(spark, root, rows_per_file=150)
+    layout = spark.read.parquet(f"{warehouse_dir(spark, root)}/fact_transactions_clustered_layout").collect()
+    assert len(layout) >= 50 and sum(r.n_rows for r in layout) == fact.count()
+
+    def share(column, value):
+        return sum(r[f"min_{column}"] <= value <= r[f"max_{column}"] for r in layout) / len(layout)
+
+    days = [share("date_key", r.date_key) for r in fact.select("date_key").distinct().collect()]
+    merchants = [share("merchant_key", r.merchant_key) for r in fact.select("merchant_key").distinct().collect()]
+    assert sum(days) / len(days) < 0.25 and sum(merchants) / len(merchants) < 0.25
+    (largest,) = fact.groupBy("merchant_key").count().orderBy(F.desc("count")).limit(1).collect()
+    assert share("merchant_key", largest.merchant_key) < 0.4
+
+
 def test_per_currency_thresholds(spark):
     tx = spark.createDataFrame(
         [("a", "C", "M", Decimal("2500.00"), "EUR", dt.datetime(2024, 3, 1)),
