@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 
+from paysift.operators.profile import amount_distribution
 from paysift.operators.running import running_totals
 from paysift.plans.gold import weekly_retention
 
@@ -38,3 +39,15 @@ def test_late_payments_move_cohorts(spark):
     first, second = day(0).date(), day(7).date()
     assert found() == [(first, 0, 2, 2, 1.0), (first, 2, 2, 1, 0.5), (second, 0, 1, 1, 1.0)]
     assert found([("c", day(2), "SUCCESS")]) == [(first, 0, 3, 3, 1.0), (first, 1, 3, 1, 1 / 3), (first, 2, 3, 1, 1 / 3)]
+
+
+def test_quartiles_equal_a_sorted_list(spark):
+    rng = random.Random(2)
+    texts = [rng.choice([f"{rng.randint(-50, 900) / 4}", "7", "1e3", " 5 "]) for _ in range(999)]
+    odd = ["12d", "0x1p3", "NaN", "Infinity", "1,5", "abc", "", "1e999", None]
+    numbers = sorted(float(t) for t in texts)
+    bronze = spark.createDataFrame([(t, False) for t in texts + odd] + [("1", True)], "amount string, is_corrupt boolean")
+    (row,) = amount_distribution(bronze).collect()
+    at = lambda percent: numbers[-(-percent * len(numbers) // 100) - 1]
+    assert tuple(row) == (999, numbers[0], at(25), at(50), at(75), numbers[-1])
+    assert tuple(amount_distribution(bronze.limit(0)).first()) == (0, None, None, None, None, None)
