@@ -1,5 +1,9 @@
 """Near duplicates: an exact join in the metric space of Jaccard distances.
 
+Most documents have no partner, which a part of their shingles proves: the
+smallest hashes of two similar sets largely agree (``shingles.leading``), so a
+document most of whose smallest hashes occur nowhere else takes no part in the join.
+
 Unlike texts all lie at a distance close to 1 from each other, so regions around
 pivot documents alone would each have to hold a copy of nearly everything.
 The space is therefore first cut into regions so small in one part of it that
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from paysift.llm.common import absent_from, likely_in, per_batch, settled, texts_of, type_of
 from paysift.llm.components import connected_components
-from paysift.llm.shingles import region_keys, set_key, shingle_set
+from paysift.llm.shingles import leading, region_keys, set_key, shingle_set
 
 #: Shingles of all members together up to which one task joins a region.
 REGION_SHINGLES = 1_000_000
@@ -63,21 +67,40 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def near_duplicate_links(docs: DataFrame, facts: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
-    """Links ``a``, ``b`` between documents with different shingle sets, enough to connect every class."""
+def with_possible_partners(facts: DataFrame) -> DataFrame:
+    """The rows of ``facts`` that share enough of their ``leading`` hashes with others to be similar to one of them.
+
+    Only hashes that occur once are traced back to their row, so a hash in very
+    many documents is just one counter.
+    """
+    hashes = facts.select("row", F.explode("leading").alias("hash"))
+    once = hashes.groupBy("hash").agg(F.count("*").alias("n"), F.min("row").alias("row")).filter("n = 1")
+    alone = once.groupBy("row").agg(F.count("*").alias("n_alone"))
+    counted = facts.select("row", "doc_id", F.size("leading").alias("n_leading"), "least_shared").join(alone, "row", "left")
+    return counted.filter("n_leading - coalesce(n_alone, 0) >= least_shared").select("doc_id")
+
+
+def near_duplicate_links(docs: DataFrame, active: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
+    """Links ``a``, ``b`` between the ``active`` documents, enough to connect every class; their shingle sets differ."""
     id_type = type_of(docs, "doc_id")
-    members = facts.select("doc_id", "n_shingles", "least_shared", F.explode("regions").alias("region"))
-    shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
-    members = likely_in(members, "region", shared).join(shared, "region").withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
-    members = settled(members.filter("n_shared >= least_shared").select("region", "doc_id", "n_shingles"))
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width).view(np.int64) for t in texts_of(batch)]
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    active = members.select("doc_id").distinct()
-    texts = likely_in(docs.select("doc_id", "text"), "doc_id", active).join(active.hint("shuffle_hash"), "doc_id")
-    sets = settled(texts.mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>").dropDuplicates(["doc_id"]))
+    def regions(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [region_keys(s.values.to_numpy().view(np.uint64), percent) for s in batch["shingles"]]
+        keys, least = pa.array([k for k, _ in found], pa.list_(pa.int64())), pa.array([n for _, n in found], pa.int64())
+        return pa.RecordBatch.from_arrays([batch["doc_id"], keys, least], ["doc_id", "regions", "least_shared"])
+
+    texts = likely_in(docs.select("doc_id", "text"), "doc_id", active).join(active.distinct().hint("shuffle_hash"), "doc_id")
+    sets = settled(texts.dropDuplicates(["doc_id"]).mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>").filter("size(shingles) > 0"))
+    placed = settled(sets.mapInArrow(per_batch(regions), f"doc_id {id_type}, regions array<long>, least_shared long"))
+    members = placed.select("doc_id", "least_shared", F.explode("regions").alias("region"))
+    shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
+    members = likely_in(members, "region", shared).join(shared, "region").withColumn("n_shared", F.count("*").over(Window.partitionBy("doc_id")))
+    sizes = sets.select("doc_id", F.size("shingles").cast("long").alias("n_shingles"))
+    members = settled(members.filter("n_shared >= least_shared").select("region", "doc_id").join(sizes, "doc_id"))
 
     def join_regions(batch: pa.RecordBatch) -> pa.RecordBatch:
         a, b = [], []
@@ -176,24 +199,27 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, r
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(t, width) for t in texts_of(batch)]
         keys = np.array([set_key(s) for s in sets], np.int64)
-        regions = [region_keys(s, percent) if len(s) else (np.empty(0, np.int64), 1) for s in sets]
+        shown = [leading(s, percent) for s in sets]
         return pa.RecordBatch.from_arrays(
             [
                 batch["doc_id"],
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(keys[:, 0]),
                 pa.array(keys[:, 1]),
-                pa.array([r for r, _ in regions], pa.list_(pa.int64())),
-                pa.array([least for _, least in regions], pa.int64()),
+                pa.array([hashes.view(np.int64) for hashes, _ in shown], pa.list_(pa.int64())),
+                pa.array([least for _, least in shown], pa.int64()),
             ],
-            ["doc_id", "n_shingles", "key_a", "key_b", "regions", "least_shared"],
+            ["doc_id", "n_shingles", "key_a", "key_b", "leading", "least_shared"],
         )
 
-    facts = settled(docs.select("doc_id", "text").mapInArrow(per_batch(measure), f"doc_id {id_type}, n_shingles long, key_a long, key_b long, regions array<long>, least_shared long"))
+    schema = f"doc_id {id_type}, n_shingles long, key_a long, key_b long, leading array<long>, least_shared long"
+    measured = docs.select("doc_id", "text").mapInArrow(per_batch(measure), schema)
+    facts = settled(measured.withColumn("row", F.monotonically_increasing_id()))
     same = ["n_shingles", "key_a", "key_b"]
     equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = facts.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    classes = connected_components(near_duplicate_links(docs, first, width, percent, region_shingles))
+    active = settled(with_possible_partners(first))
+    classes = connected_components(near_duplicate_links(docs, active, width, percent, region_shingles))
     named = equal.join(classes, F.col("first_id") == F.col("id"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return facts.join(named, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")

@@ -57,6 +57,22 @@ def set_key(shingles: np.ndarray) -> tuple[int, int]:
     return tuple(int(mixed(shingles, k).sum(dtype=np.uint64).astype(np.int64)) for k in (1, 2))
 
 
+def leading(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The smallest hashes of a set, and how many of them any set of ``percent`` similarity or more also has among its own smallest.
+
+    A set of ``n`` shingles misses at most ``n * (100 - percent) / 100`` of them
+    in such a partner. Each set shows that many, a quarter more and one; what they
+    share in excess of the differences is common to both, whatever the partner's size.
+    """
+
+    def excess(size: int) -> int:
+        return size * (100 - percent) // 400 + 1
+
+    n = len(shingles)
+    fewest = -(-n * percent // 100)
+    return shingles[: n - fewest + excess(n)], excess(fewest)
+
+
 def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> tuple[np.ndarray, int]:
     """Keys of the regions that hold a set, and how many of them it shares at least with any set of ``percent`` similarity or more.
 
@@ -69,7 +85,7 @@ def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> tuple[np.n
 
     The number of cells depends on the ring of sizes, each half as wide again as
     the one before; a set close enough below a ring's border to have partners
-    beyond it belongs to both rings. Cells without shingles count only for sets
+    beyond it belongs to those rings too. Cells without shingles count only for sets
     with so many of them that agreement elsewhere is not certain.
     """
     n = len(shingles)
@@ -79,8 +95,9 @@ def region_keys(shingles: np.ndarray, percent: int, seed: int = 0) -> tuple[np.n
     while n >= (high := max(low + 1, low * 3 // 2)):
         ring, low = ring + 1, high
     found = [cell_keys(h, sums, ring, low, high, percent, seed)]
-    if 100 * n >= percent * high:
-        found.append(cell_keys(h, sums, ring + 1, high, max(high + 1, high * 3 // 2), percent, seed))
+    while 100 * n >= percent * high:
+        ring, low, high = ring + 1, high, max(high + 1, high * 3 // 2)
+        found.append(cell_keys(h, sums, ring, low, high, percent, seed))
     return np.concatenate([keys for keys, _ in found]), min(least for _, least in found)
 
 
