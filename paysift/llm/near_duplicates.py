@@ -2,7 +2,8 @@
 
 Most documents have no partner, which a part of their shingles proves: the
 smallest hashes of two similar sets largely agree (``shingles.leading``), so a
-document most of whose smallest hashes occur nowhere else takes no part in the join.
+document most of whose smallest hashes occur nowhere else takes no part in the
+join. Among those left, the whole sets are tested likewise.
 
 Unlike texts all lie at a distance close to 1 from each other, so regions around
 pivot documents alone would each have to hold a copy of nearly everything.
@@ -67,17 +68,17 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def with_possible_partners(facts: DataFrame) -> DataFrame:
-    """The rows of ``facts`` that share enough of their ``leading`` hashes with others to be similar to one of them.
+def with_possible_partners(sets: DataFrame) -> DataFrame:
+    """``doc_id`` of the ``sets`` that have at least ``least_shared`` of their ``hashes`` in common with others.
 
-    Only hashes that occur once are traced back to their row, so a hash in very
+    Only hashes that occur once are traced back to their ``row``, so a hash in very
     many documents is just one counter.
     """
-    hashes = facts.select("row", F.explode("leading").alias("hash"))
+    hashes = sets.select("row", F.explode("hashes").alias("hash"))
     once = hashes.groupBy("hash").agg(F.count("*").alias("n"), F.min("row").alias("row")).filter("n = 1")
     alone = once.groupBy("row").agg(F.count("*").alias("n_alone"))
-    counted = facts.select("row", "doc_id", F.size("leading").alias("n_leading"), "least_shared").join(alone, "row", "left")
-    return counted.filter("n_leading - coalesce(n_alone, 0) >= least_shared").select("doc_id")
+    counted = sets.select("row", "doc_id", F.size("hashes").alias("n_hashes"), "least_shared").join(alone, "row", "left")
+    return settled(counted.filter("n_hashes - coalesce(n_alone, 0) >= least_shared").select("doc_id"))
 
 
 def near_duplicate_links(docs: DataFrame, active: DataFrame, width: int, percent: int, region_shingles: int = REGION_SHINGLES) -> DataFrame:
@@ -94,7 +95,11 @@ def near_duplicate_links(docs: DataFrame, active: DataFrame, width: int, percent
         return pa.RecordBatch.from_arrays([batch["doc_id"], keys, least], ["doc_id", "regions", "least_shared"])
 
     texts = likely_in(docs.select("doc_id", "text"), "doc_id", active).join(active.distinct().hint("shuffle_hash"), "doc_id")
-    sets = settled(texts.dropDuplicates(["doc_id"]).mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>").filter("size(shingles) > 0"))
+    sets = texts.dropDuplicates(["doc_id"]).mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>")
+    sets = settled(sets.filter("size(shingles) > 0").withColumn("row", F.monotonically_increasing_id()))
+    # The same test on whole sets, now among few documents, leaves hardly any that merely quote others.
+    whole = sets.select("row", "doc_id", F.col("shingles").alias("hashes"), F.expr(f"ceil(size(shingles) * {percent} / 100)").alias("least_shared"))
+    sets = likely_in(sets.select("doc_id", "shingles"), "doc_id", with_possible_partners(whole))
     placed = settled(sets.mapInArrow(per_batch(regions), f"doc_id {id_type}, regions array<long>, least_shared long"))
     members = placed.select("doc_id", "least_shared", F.explode("regions").alias("region"))
     shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))
@@ -209,17 +214,16 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, r
                 pa.array([hashes.view(np.int64) for hashes, _ in shown], pa.list_(pa.int64())),
                 pa.array([least for _, least in shown], pa.int64()),
             ],
-            ["doc_id", "n_shingles", "key_a", "key_b", "leading", "least_shared"],
+            ["doc_id", "n_shingles", "key_a", "key_b", "hashes", "least_shared"],
         )
 
-    schema = f"doc_id {id_type}, n_shingles long, key_a long, key_b long, leading array<long>, least_shared long"
+    schema = f"doc_id {id_type}, n_shingles long, key_a long, key_b long, hashes array<long>, least_shared long"
     measured = docs.select("doc_id", "text").mapInArrow(per_batch(measure), schema)
     facts = settled(measured.withColumn("row", F.monotonically_increasing_id()))
     same = ["n_shingles", "key_a", "key_b"]
     equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     first = facts.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    active = settled(with_possible_partners(first))
-    classes = connected_components(near_duplicate_links(docs, active, width, percent, region_shingles))
+    classes = connected_components(near_duplicate_links(docs, with_possible_partners(first), width, percent, region_shingles))
     named = equal.join(classes, F.col("first_id") == F.col("id"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
     return facts.join(named, same, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
