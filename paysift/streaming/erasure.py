@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysift.operators.history import cdc_latest_state, scd2_history
+from paysift.operators.history import cdc_latest_state
 from paysift.session import shared_dir
 from paysift.sources.rewrite import finish_rewrites, rewrite_parts
+from paysift.streaming.history import HISTORY_LAYOUT, stored_versions
 
 PERSONAL = ("full_name", "phone")
 LOG_LAYOUT = (("_bucket", "_batch"), 2)
-HISTORY_LAYOUT = (("_bucket",), 1)
 
 
 def deleted_customers(changes: DataFrame) -> DataFrame:
@@ -49,5 +49,4 @@ def erase_deleted(spark: SparkSession, log: str, history: str) -> None:
     stale = stored.filter(known).join(gone, "customer_id", "left_semi").select("_bucket").distinct().checkpoint()
     if not stale.isEmpty():
         rows = spark.read.parquet(log).join(stale, "_bucket", "left_semi")
-        buckets = rows.select("customer_id", "_bucket").distinct()
-        rewrite_parts(scd2_history(rows.drop("_bucket", "_batch")).join(buckets, "customer_id").select(*stored.columns), history, *HISTORY_LAYOUT)
+        rewrite_parts(stored_versions(rows).select(*stored.columns), history, *HISTORY_LAYOUT)

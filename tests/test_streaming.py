@@ -11,7 +11,7 @@ from paysift.operators.history import scd2_history
 from paysift.plans.gold import daily_kpis
 from paysift.plans.silver import clean_transactions, tagged_payments
 from paysift.sources.feeds import CUSTOMER_CDC_SCHEMA, PAYMENT_LINES_SCHEMA
-from paysift.streaming.history import read_history, stream_history
+from paysift.streaming.history import HistoryUpkeep, drop_superseded, read_history, stream_history
 from paysift.streaming.ingest import ingest_files
 from paysift.streaming.payments import PaymentUpkeep, read_kpis, read_silver, stream_payments
 from paysift.streaming.sources import run_available
@@ -111,6 +111,32 @@ def test_streamed_history_handles_late_and_stale_events(spark, tmp_path):
     assert got == [("a", 1, 5), ("b", 5, 9), ("c", 9, 12)]
 
 
+def test_a_batch_writes_only_its_own_customers(spark, tmp_path):
+    def ev(op, seq, customer, city):
+        return (op, seq, T0 + dt.timedelta(hours=seq), customer, "N", None, city, "BASIC", "ACTIVE", T0, "f", T0)
+
+    log, hist = str(tmp_path / "log"), str(tmp_path / "hist")
+    upkeep = HistoryUpkeep(log, hist, buckets=1)
+    batches = [
+        [ev("INSERT", 1, "C-1", "a"), ev("INSERT", 2, "C-2", "a"), ev("INSERT", 3, None, "a")],
+        [ev("UPDATE", 5, "C-2", "b"), ev("UPDATE", 6, None, "b"), ev("DELETE", 7, "C-3", "b")],
+    ]
+    expected = sorted(scd2_history(spark.createDataFrame(sum(batches, []), CUSTOMER_CDC_SCHEMA)).collect(), key=str)
+    frames = [spark.createDataFrame(b, CUSTOMER_CDC_SCHEMA) for b in batches]
+    upkeep(frames[0], 0)
+    files = lambda: {(f, f.stat().st_mtime_ns) for f in (tmp_path / "hist").rglob("*.parquet")}
+    first = files()
+    for _ in range(2):  # the second time is a replay
+        upkeep(frames[1], 1)
+        assert first <= files()
+        written = spark.read.parquet(hist).filter("_batch = 1").select("customer_id").distinct()
+        assert {r.customer_id for r in written.collect()} == {"C-2", "C-3", None}
+        assert sorted(read_history(spark, hist).collect(), key=str) == expected
+    assert [drop_superseded(spark, hist), drop_superseded(spark, hist)] == [1, 0]
+    assert sorted(read_history(spark, hist).collect(), key=str) == expected
+    assert spark.read.parquet(hist).filter("_version").count() == len(expected)
+
+
 def test_burst_split_over_batches_is_found_whole(spark, tmp_path):
     from paysift.streaming.fraud import FraudUpkeep, read_alerts
 
