@@ -3,7 +3,7 @@
 Most documents have no partner, which a part of their shingles proves: the
 smallest hashes of two similar sets largely agree (``shingles.leading``), so a
 document most of whose smallest hashes occur nowhere else takes no part in the
-join. Among those left, the whole sets are tested likewise.
+join. Among those left, larger parts and then the whole sets are tested likewise.
 
 Unlike texts all lie at a distance close to 1 from each other, so regions around
 pivot documents alone would each have to hold a copy of nearly everything.
@@ -97,9 +97,18 @@ def near_duplicate_links(docs: DataFrame, active: DataFrame, width: int, percent
     texts = likely_in(docs.select("doc_id", "text"), "doc_id", active).join(active.distinct().hint("shuffle_hash"), "doc_id")
     sets = texts.dropDuplicates(["doc_id"]).mapInArrow(per_batch(shingles), f"doc_id {id_type}, shingles array<long>")
     sets = settled(sets.filter("size(shingles) > 0").withColumn("row", F.monotonically_increasing_id()))
-    # The same test on whole sets, now among few documents, leaves hardly any that merely quote others.
-    whole = sets.select("row", "doc_id", F.col("shingles").alias("hashes"), F.expr(f"ceil(size(shingles) * {percent} / 100)").alias("least_shared"))
-    sets = likely_in(sets.select("doc_id", "shingles"), "doc_id", with_possible_partners(whole))
+    # The same test on a larger part, then on whole sets: each among fewer documents than the one before.
+    stored, size = sets, F.size("shingles")
+    fewest = F.ceil(size * percent / 100)
+    for excess in (1, 100):
+
+        def beyond(of):
+            return F.floor(of * (100 - percent) * excess / 100) + 1
+
+        shown = F.slice("shingles", 1, (size - fewest + beyond(size)).cast("int")).alias("hashes")
+        kept = with_possible_partners(sets.select("row", "doc_id", shown, F.least(beyond(fewest), fewest).alias("least_shared")))
+        sets = likely_in(stored, "doc_id", kept)
+    sets = sets.select("doc_id", "shingles")
     placed = settled(sets.mapInArrow(per_batch(regions), f"doc_id {id_type}, regions array<long>, least_shared long"))
     members = placed.select("doc_id", "least_shared", F.explode("regions").alias("region"))
     shared = settled(members.groupBy("region").agg(F.count("*").alias("n")).filter("n > 1").select("region"))

@@ -61,12 +61,12 @@ def leading(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The smallest hashes of a set, and how many of them any set of ``percent`` similarity or more also has among its own smallest.
 
     A set of ``n`` shingles misses at most ``n * (100 - percent) / 100`` of them
-    in such a partner. Each set shows that many, a quarter more and one; what they
+    in such a partner. Each set shows that many, half as many more and one; what they
     share in excess of the differences is common to both, whatever the partner's size.
     """
 
     def excess(size: int) -> int:
-        return size * (100 - percent) // 400 + 1
+        return size * (100 - percent) // 200 + 1
 
     n = len(shingles)
     fewest = -(-n * percent // 100)
