@@ -34,6 +34,8 @@ from paysift.llm.shingles import leading, region_keys, set_key, shingle_set
 
 #: Shingles of all members together up to which one task joins a region.
 REGION_SHINGLES = 1_000_000
+#: Columns that equal shingle sets, and no others, have in common.
+SET_KEY = ["n_shingles", "key_a", "key_b"]
 
 
 def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -68,6 +70,16 @@ def join_region(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def without_equal_sets(facts: DataFrame, equal: DataFrame) -> DataFrame:
+    """The rows of ``facts`` with shingles whose document is the ``first_id`` of its set in ``equal``.
+
+    Only rows that may be copies are shuffled with their hashes; the others stay where they are.
+    """
+    named = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL")
+    copies = settled(named.join(equal, SET_KEY).filter("doc_id <> first_id").select("row"))
+    return absent_from(named, "row", copies)
+
+
 def with_possible_partners(sets: DataFrame) -> DataFrame:
     """``doc_id`` of the ``sets`` that have at least ``least_shared`` of their ``hashes`` in common with others.
 
@@ -229,12 +241,11 @@ def near_duplicate_classes(docs: DataFrame, width: int = 5, percent: int = 80, r
     schema = f"doc_id {id_type}, n_shingles long, key_a long, key_b long, hashes array<long>, least_shared long"
     measured = docs.select("doc_id", "text").mapInArrow(per_batch(measure), schema)
     facts = settled(measured.withColumn("row", F.monotonically_increasing_id()))
-    same = ["n_shingles", "key_a", "key_b"]
-    equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
-    first = facts.join(equal.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    classes = connected_components(near_duplicate_links(docs, with_possible_partners(first), width, percent, region_shingles))
-    named = equal.join(classes, F.col("first_id") == F.col("id"), "left").select(*same, F.coalesce("component", "first_id").alias("component_id"))
-    return facts.join(named, same, "left").select(
+    equal = facts.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*SET_KEY).agg(F.min("doc_id").alias("first_id"))
+    active = with_possible_partners(without_equal_sets(facts, equal))
+    classes = connected_components(near_duplicate_links(docs, active, width, percent, region_shingles))
+    named = equal.join(classes, F.col("first_id") == F.col("id"), "left").select(*SET_KEY, F.coalesce("component", "first_id").alias("component_id"))
+    return facts.join(named, SET_KEY, "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
