@@ -23,6 +23,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from paysift.llm.common import per_batch, type_of
@@ -52,9 +53,14 @@ class PieceTransducer:
             raise ValueError("a piece holds a blank after another character, so texts cannot be cut into words")
         self.made_of = lru_cache(None)(self._made_of)
         self.steps: dict[int, bool] = {}
-        #: Every ending of a piece, with the identifier of the piece that is just that, or -1.
-        self.endings = {p[i:]: -1 for p in self.ids for i in range(len(p)) if len(p) == 1 or self.made_of(p)}
-        self.endings |= {p: i for p, i in self.ids.items() if p in self.endings}
+        #: What a path is made of: the pieces that merging can make, and characters that only stand inside pieces.
+        self.units = {p: i for p, i in self.ids.items() if self._whole(p)}
+        self.inner = sorted({c for p in self.units for c in p} - self.units.keys())
+        self.units |= {c: len(self.pieces) + i for i, c in enumerate(self.inner)}
+        #: How long the units are at most that begin with these four characters; others have three or fewer.
+        self.longest: dict[str, int] = {}
+        for unit in self.units:
+            self.longest[unit[:4]] = max(len(unit), self.longest.get(unit[:4], 3))
         self.paths = Paths(self, remembered)
 
     def _made_of(self, piece: str) -> tuple[str, str] | None:
@@ -93,37 +99,52 @@ class PieceTransducer:
                 now, left = made_left, self.made_of(left)[1]
 
     def shortest_path(self, word: str) -> list[int]:
-        """Piece identifiers on the path of finite weight through one word."""
-        endings, steps = self.endings, self.steps
-        last = [-1]
-        for end in range(1, len(word) + 1):
-            start, found = end - 1, -1
-            while start >= 0 and (piece := endings.get(word[start:end])) is not None:
-                if piece >= 0:
-                    before = last[start]
-                    if before < 0 or (free := steps.get(before << 20 | piece)) or free is None and self.free_step(before, piece):
-                        found = piece
-                        break
-                start -= 1
-            last.append(found)
-        out: list[int] = []
-        end = len(word)
-        while end:
-            piece = last[end]
-            if piece >= 0:
-                out.append(piece)
-                end -= len(self.pieces[piece])
-            else:
-                end -= 1
-                out += [self.bytes.get(b, self.unknown) for b in reversed(word[end].encode())]
-        return out[::-1]
+        """Piece identifiers on the path of finite weight through one word.
 
-    def free_step(self, before: int, piece: int) -> bool:
-        """Whether reading ``piece`` after ``before`` costs nothing, remembered for the pairs in use."""
+        The search tries the longest piece first and goes back where no piece may
+        follow. Only one path leads to any position, so a position it
+        had to leave is never entered again.
+        """
+        units, steps, longest, size = self.units, self.steps, self.longest, len(word)
+        path, starts, left = [-1], [], set()
+        at, end = 0, min(size, longest.get(word[:4], 3))
+        while at < size:
+            before = path[-1]
+            while end > at:
+                unit = units.get(word[at:end])
+                if unit is not None and end not in left and (before < 0 or (free := steps.get(before << 20 | unit)) or free is None and self.free_step(before, unit)):
+                    break
+                end -= 1
+            else:
+                if word[at] in units:
+                    left.add(at)
+                    path.pop()
+                    at, end = starts.pop(), at - 1
+                    continue
+                # No piece holds this character, so nothing merges across it.
+                unit, end = -1 - ord(word[at]), at + 1
+            path.append(unit)
+            starts.append(at)
+            at, end = end, min(size, end + longest.get(word[end : end + 4], 3))
+        del path[0]
+        if min(path) >= 0 and max(path) < len(self.pieces):
+            return path
+        return [i for unit in path for i in self.written_out(unit)]
+
+    def written_out(self, unit: int) -> list[int]:
+        """The identifiers of a unit of a path: of its bytes if it is a character without a piece."""
+        if 0 <= unit < len(self.pieces):
+            return [unit]
+        character = chr(-1 - unit) if unit < 0 else self.inner[unit - len(self.pieces)]
+        return [self.bytes.get(b, self.unknown) for b in character.encode()]
+
+    def free_step(self, before: int, unit: int) -> bool:
+        """Whether reading ``unit`` after ``before`` costs nothing, remembered for the pairs in use."""
         if len(self.steps) > 1_000_000:
             self.steps.clear()
-        free = self.step(self.pieces[before], self.pieces[piece]) == 0
-        self.steps[before << 20 | piece] = free
+        left, right = (self.pieces[i] if i < len(self.pieces) else self.inner[i - len(self.pieces)] for i in (before, unit))
+        free = self.step(left, right) == 0
+        self.steps[before << 20 | unit] = free
         return free
 
     def encode(self, text: str) -> np.ndarray:
@@ -137,17 +158,25 @@ class PieceTransducer:
         return np.frombuffer(b"".join(map(self.paths.__getitem__, words)), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of identifiers: the same transducers read backwards."""
-        out = b"".join(map(self.written.__getitem__, ids)).decode("utf-8", "replace")
-        return out.removeprefix(" ")
+        """The text of a sequence of identifiers."""
+        return self.decode_all(pa.array([list(ids)], pa.list_(pa.int32())))[0]
+
+    def decode_all(self, lists: pa.ListArray) -> list[str]:
+        """The text of each list of identifiers: the same transducers read backwards, for all lists at once."""
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int64())
+        written = pa.LargeListArray.from_arrays(offsets, self.written.take(lists.flatten()))
+        texts = pc.binary_join(written, pa.scalar(b"", pa.large_binary())).to_pylist()
+        return [text.decode("utf-8", "replace").removeprefix(" ") for text in texts]
 
     @cached_property
-    def written(self) -> list[bytes]:
+    def written(self) -> pa.LargeBinaryArray:
         """What each identifier writes."""
-        return [
+        found = [
             bytes([int(p[1:-1], 16)]) if kind == BYTE else b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else p.replace(BLANK, " ").encode()
             for p, kind in zip(self.pieces, self.kinds)
         ]
+        return pa.array(found, pa.large_binary())
 
 
 class Paths(dict[str, bytes]):
@@ -191,11 +220,6 @@ def encoded_batch(batch: pa.RecordBatch, model: bytes) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, pa.array(flat)), pa.array(sizes)], ["doc_id", "pieces", "n_pieces"])
 
 
-def decoded_texts(pieces: pa.ListArray, model: bytes) -> list[str]:
-    """The text that each list of identifiers writes."""
-    return [transducer(model).decode([] if ids.values is None else ids.values.to_numpy().tolist()) for ids in pieces]
-
-
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id``, ``pieces`` (identifiers of the whole text) and ``n_pieces``.
 
@@ -212,7 +236,7 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(decoded_texts(batch["pieces"], model), pa.string())], ["doc_id", "text"])
+        return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(transducer(model).decode_all(batch["pieces"]), pa.string())], ["doc_id", "text"])
 
     return encoded.select("doc_id", "pieces").mapInArrow(per_batch(decode), f"doc_id {type_of(encoded, 'doc_id')}, text string")
 
@@ -225,7 +249,7 @@ def encode_and_decode(docs: DataFrame, model: bytes) -> DataFrame:
 
     def both(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = encoded_batch(batch, model)
-        digests = [sha256(text.encode()).hexdigest() for text in decoded_texts(found["pieces"], model)]
+        digests = [sha256(text.encode()).hexdigest() for text in transducer(model).decode_all(found["pieces"])]
         return pa.RecordBatch.from_arrays([*found.columns, pa.array(digests, pa.string())], [*found.schema.names, "decoded_sha256"])
 
     return docs.select("doc_id", "text").mapInArrow(per_batch(both), f"doc_id {type_of(docs, 'doc_id')}, pieces array<int>, n_pieces long, decoded_sha256 string")
